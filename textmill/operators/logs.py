@@ -56,11 +56,14 @@ def log_fields(lines: DataFrame, col: str = "value") -> DataFrame:
 def distinct_lines(df: DataFrame, cols: Sequence[str | Column] = ()) -> DataFrame:
     """One row per ``(path, offset)``, keeping only ``cols`` besides the key.
 
-    Select the columns a result needs before calling this: only they cross
-    the shuffle.  Partial deduplication on each task removes local copies
-    before the exchange.
+    Copies of a line are equal in every column, and ``cols`` must be derived
+    from the line, so distinct rows are distinct lines.  Deduplicating on all
+    selected columns plans a hash aggregate (``dropDuplicates`` on a key would
+    sort string columns instead), with partial deduplication on each task
+    before the exchange.  Select only the columns a result needs: only they
+    cross the shuffle.
     """
-    return df.select(*LINE_KEY, *cols).dropDuplicates(list(LINE_KEY))
+    return df.select(*LINE_KEY, *cols).distinct()
 
 
 def log_records(lines: DataFrame) -> DataFrame:

@@ -233,7 +233,8 @@ def log_counts_by_host_level(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_line_dedup(lines: DataFrame, out_dir: str) -> None:
     """Replace ``out_dir`` with a Parquet table holding each ``(path, offset)`` line once."""
     check_output(out_dir, [lines])
-    lines.dropDuplicates(["path", "offset"]).write.mode("overwrite").parquet(out_dir)
+    # Copies are equal in every column, so distinct rows are distinct lines.
+    lines.distinct().write.mode("overwrite").parquet(out_dir)
 
 
 def log_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
