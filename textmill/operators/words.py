@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.tokens import WORD_SEPARATORS, split_tokens
@@ -50,3 +50,20 @@ def word_count_per_file(lines: DataFrame, col: str = "value") -> DataFrame:
 def total_tokens(lines: DataFrame, col: str = "value") -> Column:
     """Aggregate expression: the number of tokens over all lines."""
     return F.sum(F.size(split_tokens(col, WORD_SEPARATORS))).cast("bigint")
+
+
+def top_k_per_group(
+    counts: DataFrame, group: str, key: str = "word", cnt: str = "cnt", k: int = 10, spread: int = 64
+) -> DataFrame:
+    """The ``k`` rows with the highest ``cnt`` per ``group`` (ties by ``key``), with ``rank``.
+
+    Two rounds keep any one group out of a single task: each group is first
+    cut into ``spread`` slices by a hash of the key and trimmed to ``k`` rows
+    per slice, so the second ranking sees at most ``spread * k`` rows per group.
+    """
+    order = [F.col(cnt).desc(), F.col(key).asc()]
+    sliced = counts.withColumn("_slice", F.pmod(F.xxhash64(key), F.lit(spread)))
+    first = sliced.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order)))
+    survivors = first.filter(F.col("_r") <= k).drop("_r", "_slice")
+    ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return ranked.filter(F.col("rank") <= k)

@@ -39,6 +39,13 @@ WORD_COUNT_PER_FILE_SQL = f"""
 SELECT path, word, count(*) AS cnt FROM (SELECT path, unnest({WORDS}) AS word FROM corpus_lines) GROUP BY path, word
 """
 
+TOP_WORDS_PER_FILE_SQL = f"""
+SELECT path, word, cnt, rank FROM (
+  SELECT path, word, cnt, row_number() OVER (PARTITION BY path ORDER BY cnt DESC, word) AS rank
+  FROM ({WORD_COUNT_PER_FILE_SQL})
+) WHERE rank <= 10
+"""
+
 WHOLE_FILE_READ_SQL = """
 SELECT path, string_agg(value || chr(10), '' ORDER BY "offset") AS content FROM corpus_lines GROUP BY path
 """
@@ -127,6 +134,12 @@ def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.word_count_per_file(read_lines(spark, tables_dir, "corpus_lines"))
 
 
+def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of each file, ties broken by word, with their rank."""
+    counts = words.word_count_per_file(read_lines(spark, tables_dir, "corpus_lines"))
+    return words.top_k_per_group(counts, "path", k=k).select("path", "word", "cnt", F.col("rank").cast("int"))
+
+
 def render_files(lines: DataFrame, out_dir: str) -> None:
     """Write one text file per ``path`` holding its lines in offset order, each ending in LF.
 

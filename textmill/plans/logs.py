@@ -94,6 +94,14 @@ FROM lagged GROUP BY host
 
 LOG_ETL_INCREMENTAL_SQL = LOG_ETL_SQL
 
+LOG_ERROR_SHARE_PER_HOUR_SQL = f"""
+WITH {TIMED_RECORDS}
+SELECT date_trunc('hour', event_time) AS window_start, count(*) AS records,
+       count(*) FILTER (WHERE upper(tk[3]) IN ('ERROR', 'FATAL')) AS error_records,
+       (count(*) FILTER (WHERE upper(tk[3]) IN ('ERROR', 'FATAL'))) / count(*) AS error_share
+FROM timed WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
 
 def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "log_lines").select("path", "offset", "value", "host", "shipped_at")
@@ -258,3 +266,13 @@ def approx_delivery_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     """Per host: exact record count and approximate median, 95th and 99th percentile lag."""
     timed = logs.record_times(read_log_lines(spark, tables_dir))
     return sketches.approx_quantiles(timed, "lag", [0.5, 0.95, 0.99], by=["host"], names=["p50", "p95", "p99"])
+
+
+def log_error_share_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of the records' own time: records, ERROR or FATAL records (any case) and their share."""
+    timed = logs.record_times(read_log_lines(spark, tables_dir))
+    is_error = F.upper("level").isin("ERROR", "FATAL")
+    hourly = timed.groupBy(F.date_trunc("hour", "event_time").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(is_error).alias("error_records")
+    )
+    return hourly.withColumn("error_share", (F.col("error_records") / F.col("records")).cast("double"))

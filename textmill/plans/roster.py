@@ -107,6 +107,14 @@ SELECT bucket, line, score, row_number() OVER (PARTITION BY bucket ORDER BY scor
 """
 
 
+EXAM_SCORE_SUMMARY_SQL = f"""
+WITH j AS ({STUDENT_EXAM_LOOKUP_JOIN_SQL}),
+scored AS (SELECT id, name, TRY_CAST(f2 AS BIGINT) AS score FROM j WHERE regexp_full_match(f2, {INTEGER_SHAPE}))
+SELECT id, name, count(*) AS exams, min(score) AS min_score, max(score) AS max_score, avg(score) AS mean_score
+FROM scored WHERE score IS NOT NULL GROUP BY id, name
+"""
+
+
 def _students(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joins.comma_fields(read_lines(spark, tables_dir, "student_lines"))
 
@@ -240,6 +248,19 @@ def exam_score_bucketed_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ordering.bucketed_sort(scored, "score").select("bucket", "line", "score", "pos")
 
 
+def exam_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student with a current name: scored exams and the lowest, highest and mean score."""
+    lookup = checked_lookup(_students(spark, tables_dir))
+    matched = joins.lookup_join(_exams(spark, tables_dir), lookup).filter(~F.col("short"))
+    scored = matched.select("id", "name", strict_long("f2").alias("score")).filter(F.col("score").isNotNull())
+    return scored.groupBy("id", "name").agg(
+        F.count(F.lit(1)).alias("exams"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        F.avg("score").cast("double").alias("mean_score"),
+    )
+
+
 # Roster maintenance: a keyed table merged batch by batch.  The state keeps the
 # winning line's (path, offset) and a deletion mark per id, so that applying a
 # batch again, or an older batch late, never undoes a newer decision.
