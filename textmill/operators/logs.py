@@ -53,6 +53,12 @@ def log_fields(lines: DataFrame, col: str = "value") -> DataFrame:
     )
 
 
+def record_lines(lines: DataFrame, col: str = "value") -> DataFrame:
+    """Keep the lines that are records: four or more tokens, the first ten characters long."""
+    t = split_tokens(col, " ")
+    return lines.filter((F.size(t) >= 4) & (F.length(token(t, 1)) == 10))
+
+
 def distinct_lines(df: DataFrame, cols: Sequence[str | Column] = ()) -> DataFrame:
     """One row per ``(path, offset)``, keeping only ``cols`` besides the key.
 

@@ -241,18 +241,24 @@ def approx_distinct_students_per_course(spark: SparkSession, tables_dir: str) ->
     return sketches.approx_distinct(_course_students(spark, tables_dir), "id", by=["course"], name="students")
 
 
+def lookup_join_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lookup-join rows ``(id, name, f1, f2, line)`` without writing any output."""
+    lookup = checked_lookup(_students(spark, tables_dir))
+    matched = joins.lookup_join(_exams(spark, tables_dir), lookup)
+    return matched.filter(~F.col("short")).select("id", "name", "f1", "f2", "line")
+
+
 def exam_score_bucketed_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named exam results in three fixed score ranges, highest score first in each."""
-    rows = student_exam_lookup_join(spark, tables_dir)
+    rows = lookup_join_rows(spark, tables_dir)
     scored = rows.select("line", strict_long("f2").alias("score")).filter(F.col("score") > -34)
     return ordering.bucketed_sort(scored, "score").select("bucket", "line", "score", "pos")
 
 
 def exam_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per student with a current name: scored exams and the lowest, highest and mean score."""
-    lookup = checked_lookup(_students(spark, tables_dir))
-    matched = joins.lookup_join(_exams(spark, tables_dir), lookup).filter(~F.col("short"))
-    scored = matched.select("id", "name", strict_long("f2").alias("score")).filter(F.col("score").isNotNull())
+    rows = lookup_join_rows(spark, tables_dir)
+    scored = rows.select("id", "name", strict_long("f2").alias("score")).filter(F.col("score").isNotNull())
     return scored.groupBy("id", "name").agg(
         F.count(F.lit(1)).alias("exams"),
         F.min("score").alias("min_score"),
