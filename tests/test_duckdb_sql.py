@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns exactly the rows the SQL states.
+"""Every report with DuckDB SQL returns exactly the rows the SQL states.
 
 Runs on the sf0.01 tables and on the small odd tables (nulls, repeated rows
 and repeated keys).
@@ -16,7 +16,7 @@ from textmill.plans import corpus, filesystem, frequencies, logs, numbers, roste
 
 MODULES = [corpus, numbers, frequencies, roster, logs, filesystem]
 
-# Reports whose reference SQL describes a different entry point.
+# Reports whose DuckDB SQL describes a different entry point.
 SHARED_SQL = {"word_count_text_readback": "WORD_COUNT_SQL", "log_etl_incremental": None, "student_roster_upsert": None}
 
 
@@ -33,7 +33,7 @@ def _cases():
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name,sql_attr", list(_cases()))
-def test_report_matches_reference_sql(spark, folder, module, name, sql_attr):
+def test_report_matches_duckdb_sql(spark, folder, module, name, sql_attr):
     tables = os.path.join(data_dir(), folder)
     df = getattr(module, name)(spark, tables)
     expected = duck(tables).execute(getattr(module, sql_attr)).fetchall()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from textmill.operators import ordering, sketches, words
 from textmill.plans.sql_parts import WORDS
 from textmill.session import fresh_dir
-from textmill.sources.files import whole_file_scan
 from textmill.sources.sinks import check_output, text_sink
 from textmill.sources.tables import read_lines
 
@@ -165,11 +164,6 @@ def whole_file_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_rendered_files(spark, out)
 
 
-def whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(path, content)`` of every text file under ``path``."""
-    return whole_file_scan(spark, path)
-
-
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct words, within 2% of the exact count."""
     tokens = words.explode_tokens(read_lines(spark, tables_dir, "corpus_lines"))

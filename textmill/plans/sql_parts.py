@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL that states what each report returns.
+"""Shared pieces of the DuckDB SQL that states what each report returns.
 
-The reference queries run over the same tables registered as views under
+These queries run over the same tables registered as views under
 their table names.  They restate each rule independently of the Spark code,
 so a test can compare the two.
 """
