@@ -256,3 +256,18 @@ def test_rendered_files_read_back_exactly(spark):
     corpus.render_files(df, out)
     got = dict(bag(corpus.read_rendered_files(spark, out), "path", "content"))
     assert got == {"/docs/x y/é.txt": "first\n\n  spaced\ttab \ncr\r\nlast\n", "/docs/b.txt": "only\n"}
+
+
+def test_bucketed_word_count_files_hold_words_in_position_order(spark):
+    rows = [("a", 1), ("b", 40), ("c", 40), ("d\tx", 70), ("e", 33), ("f", 100), ("g", 2)]
+    counts = spark.createDataFrame(rows, "word string, cnt bigint").repartition(4)
+    out = tempfile.mkdtemp(prefix="wcb-") + "/out"
+    corpus.write_bucketed_word_counts(counts, out)
+    expected = {"0": ["e\t33", "g\t2", "a\t1"], "1": ["b\t40", "c\t40"], "2": ["f\t100", "d\tx\t70"]}
+    for bucket, lines in expected.items():
+        folder = os.path.join(out, f"bucket={bucket}")
+        text = []
+        for name in sorted(f for f in os.listdir(folder) if f.startswith("part-")):
+            with open(os.path.join(folder, name), encoding="utf-8") as fh:
+                text.extend(fh.read().splitlines())
+        assert text == lines

@@ -62,3 +62,30 @@ def test_day_extract_prunes_partitions(spark, tmp_path):
     log_plans.write_log_etl(lines, out, str(tmp_path / "bad"))
     plan = plan_of(log_plans.read_log_day(spark, out, "2025-03-14"))
     assert "PartitionFilters: [isnotnull(date" in plan and "2025-03-14" in plan
+
+
+def test_semi_join_broadcasts_and_aggregates_run_partially(spark):
+    from textmill.operators import numbers
+
+    students = joins.comma_fields(read_lines(spark, tables(), "student_lines"))
+    exams = joins.comma_fields(read_lines(spark, tables(), "exam_lines"))
+    assert "BroadcastHashJoin" in plan_of(joins.semi_join(exams, roster.checked_lookup(students)))
+    parsed = numbers.parse_integer_lines(read_lines(spark, tables(), "number_lines"))
+    assert "partial_max" in plan_of(numbers.max_value(parsed))
+    distinct_plan = plan_of(words.distinct_words(read_lines(spark, tables(), "corpus_lines")))
+    assert distinct_plan.count("HashAggregate") >= 2
+
+
+def test_no_report_runs_python_per_row(spark):
+    import inspect
+
+    from textmill.plans import corpus, filesystem, frequencies, logs, numbers
+
+    small = os.path.join(data_dir(), "sf0.001")
+    for module in (corpus, numbers, frequencies, roster, logs, filesystem):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ != module.__name__ or name.startswith("_") or params[:2] != ["spark", "tables_dir"]:
+                continue
+            plan = plan_of(fn(spark, small))
+            assert "PythonUDF" not in plan and "EvalPython" not in plan, name
