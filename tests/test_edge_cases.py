@@ -271,3 +271,13 @@ def test_bucketed_word_count_files_hold_words_in_position_order(spark):
             with open(os.path.join(folder, name), encoding="utf-8") as fh:
                 text.extend(fh.read().splitlines())
         assert text == lines
+
+
+def test_hot_keys_split_over_slices_give_the_same_pairs(spark):
+    students = joins.comma_fields(lines_df(spark, ["7,Ann", "7,Bo", "8,Cy", ",9,Di"], "/in/students"))
+    exam_values = [f"7,c{i},{i}" for i in range(23)] + ["8,x,1", "8,y,2", "9,z,3", "5,q,4", ""]
+    exams = joins.comma_fields(lines_df(spark, exam_values, "/in/exams"))
+    plain = sorted(map(tuple, joins.equi_join(students, exams).collect()))
+    split = joins.equi_join(students, exams, hot_rows=4)
+    assert sorted(map(tuple, split.collect())) == plain
+    assert len(plain) == 2 * 23 + 2 + 1

@@ -28,15 +28,49 @@ def comma_fields(lines: DataFrame, col: str = "value") -> DataFrame:
     return lines.withColumn("fields", fields).withColumn("id", token(F.col("fields"), 1))
 
 
-def equi_join(students: DataFrame, exams: DataFrame) -> DataFrame:
+# Exam lines per key above which a key is split over several join tasks.
+DEFAULT_HOT_ROWS = 1_000_000
+
+
+def equi_join(students: DataFrame, exams: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """``(id, line)`` for every pair of student and exam line with equal ``id``.
 
     ``line`` is the raw student value, a comma, then the raw exam value.
     Each side must carry ``id`` and ``value``; lines without an id never match.
+
+    With ``hot_rows``, a key with more exam lines than that is split: its
+    exam lines are spread over ``ceil(lines / hot_rows)`` slices by a hash of
+    ``(path, offset)`` and its student lines are repeated once per slice, so
+    no join task receives more than about ``hot_rows`` exam lines of one key.
+    The hot-key table has at most ``exam lines / hot_rows`` rows and is
+    broadcast only after its size is measured.
     """
     left = students.filter(F.col("id").isNotNull()).select("id", F.col("value").alias("_student"))
-    right = exams.filter(F.col("id").isNotNull()).select("id", F.col("value").alias("_exam"))
-    joined = left.join(right, "id", "inner")
+    right = exams.filter(F.col("id").isNotNull())
+    if hot_rows is None:
+        joined = left.join(right.select("id", F.col("value").alias("_exam")), "id", "inner")
+        return joined.select("id", F.concat_ws(",", "_student", "_exam").alias("line"))
+
+    per_key = right.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
+    hot = per_key.filter(F.col("_rows") > hot_rows).select(
+        "id", F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_slices")
+    )
+    hot = broadcast_if_small(hot, ["id"])
+    salted_right = right.join(hot, "id", "left").select(
+        "id",
+        F.col("value").alias("_exam"),
+        F.when(F.col("_slices").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64("path", "offset"), F.col("_slices")).cast("int"))
+        .alias("_salt"),
+    )
+    salted_left = left.join(hot, "id", "left").select(
+        "id",
+        "_student",
+        F.explode(
+            F.when(F.col("_slices").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_slices") - 1))
+        ).alias("_salt"),
+    )
+    joined = salted_left.join(salted_right, ["id", "_salt"], "inner")
     return joined.select("id", F.concat_ws(",", "_student", "_exam").alias("line"))
 
 

@@ -136,7 +136,8 @@ def write_student_exam_join(students: DataFrame, exams: DataFrame, out_dir: str,
     """Replace ``out_dir`` with every joined 'student line,exam line'; lines without tokens are quarantined."""
     check_output(quarantine_dir, [students, exams])
     _no_token_lines(("student", students), ("exam", exams)).write.mode("overwrite").parquet(quarantine_dir)
-    text_sink(joins.equi_join(students, exams), out_dir, ["line"], inputs=[students, exams])
+    pairs = joins.equi_join(students, exams, hot_rows=joins.DEFAULT_HOT_ROWS)
+    text_sink(pairs, out_dir, ["line"], inputs=[students, exams])
 
 
 def student_exam_join(spark: SparkSession, tables_dir: str) -> DataFrame:
