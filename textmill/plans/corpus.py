@@ -45,6 +45,10 @@ SELECT path, word, cnt, rank FROM (
 ) WHERE rank <= 10
 """
 
+CORPUS_TOKEN_OCCURRENCES_SQL = f"""
+SELECT path, "offset", unnest({WORDS}) AS word FROM corpus_lines
+"""
+
 WHOLE_FILE_READ_SQL = """
 SELECT path, string_agg(value || chr(10), '' ORDER BY "offset") AS content FROM corpus_lines GROUP BY path
 """
@@ -139,6 +143,11 @@ def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return words.top_k_per_group(counts, "path", k=k).select("path", "word", "cnt", F.col("rank").cast("int"))
 
 
+def corpus_token_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per token occurrence: the line's ``path`` and ``offset`` and the ``word``."""
+    return words.explode_tokens(read_lines(spark, tables_dir, "corpus_lines"), keep=("path", "offset"))
+
+
 def render_files(lines: DataFrame, out_dir: str) -> None:
     """Write one text file per ``path`` holding its lines in offset order, each ending in LF.
 

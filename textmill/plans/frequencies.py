@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.operators import ordering, sketches
+from textmill.operators import fields, ordering, sketches
 from textmill.plans.sql_parts import INTEGER_SHAPE, SPACE_TOKENS
 from textmill.session import fresh_dir
 from textmill.sources.sinks import check_output
@@ -45,6 +45,10 @@ SELECT path, "offset", value,
 FROM parsed WHERE len(tk) <> 2 OR k IS NULL OR k <= -34
 """
 
+TWO_TOKEN_COUNT_LINES_SQL = f"""
+SELECT path, "offset", value FROM (SELECT path, "offset", value, {SPACE_TOKENS} AS tk FROM freq_lines) WHERE len(tk) = 2
+"""
+
 
 def valid_count_lines(lines: DataFrame, lower_bound: int | None = -34) -> DataFrame:
     """``(line, sort_key)`` of usable 'label count' lines, repeats kept."""
@@ -107,3 +111,8 @@ def approx_sort_key_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     valid = valid_count_lines(read_lines(spark, tables_dir, "freq_lines"))
     q = sketches.approx_quantiles(valid, "sort_key", [1 / 3, 2 / 3])
     return q.select(F.col("q"), F.col("value").cast("bigint").alias("boundary"))
+
+
+def two_token_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """'label count' lines with exactly two space-separated tokens, whatever the count token holds."""
+    return fields.field_count_filter(read_lines(spark, tables_dir, "freq_lines"), " ", 2)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from textmill.functions.tokens import split_tokens, token
 from textmill.functions.values import is_blank, strict_long
-from textmill.operators import joins, ordering, sketches
-from textmill.plans.sql_parts import COMMA_TOKENS, INTEGER_SHAPE, ROSTER
+from textmill.operators import fields, joins, ordering, sketches
+from textmill.plans.sql_parts import BLANK, COMMA_TOKENS, INTEGER_SHAPE, ROSTER
 from textmill.session import fresh_dir, materialize
 from textmill.sources.sinks import check_output, text_sink
 from textmill.sources.tables import read_lines
@@ -115,6 +115,17 @@ FROM scored WHERE score IS NOT NULL GROUP BY id, name
 """
 
 
+EXAM_LINE_FIELDS_SQL = f"""
+WITH {_KEYED}
+SELECT path, "offset", tk[1] AS id, tk[2] AS course, tk[3] AS score FROM exams
+"""
+
+NON_BLANK_ROSTER_LINES_SQL = f"""
+WITH {ROSTER}
+SELECT path, "offset", id, name FROM roster WHERE NOT regexp_full_match(name, {BLANK})
+"""
+
+
 def _students(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joins.comma_fields(read_lines(spark, tables_dir, "student_lines"))
 
@@ -268,6 +279,18 @@ def exam_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def exam_line_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exam line with its first three comma fields by position; missing fields are null."""
+    exams = read_lines(spark, tables_dir, "exam_lines")
+    return fields.field_project(exams, ",", ["id", "course", "score"]).select("path", "offset", "id", "course", "score")
+
+
+def non_blank_roster_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable roster lines (two comma fields) whose name is not blank, before any latest-line rule."""
+    entries = joins.roster_entries(read_lines(spark, tables_dir, "student_lines"))
+    return fields.non_blank_filter(entries, "name").select("path", "offset", "id", "name")
+
+
 # Roster maintenance: a keyed table merged batch by batch.  The state keeps the
 # winning line's (path, offset) and a deletion mark per id, so that applying a
 # batch again, or an older batch late, never undoes a newer decision.
