@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches: 0.5%, so a 2%
-# error bound sits four standard deviations away.
-DISTINCT_RSD = 0.005
+# HyperLogLog sketch size: 2^16 registers give a relative standard error of
+# about 0.4%, so a 2% error bound sits about five standard errors away.  The
+# sketch is a compact binary buffer per group and task.
+DISTINCT_LG_K = 16
 
 # Accuracy of the quantile summaries: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -22,7 +23,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct(df: DataFrame, col: str, by: Sequence[str] = (), name: str = "estimate") -> DataFrame:
     """Estimated number of distinct ``col`` values, optionally per group, as a double."""
-    est = F.approx_count_distinct(col, rsd=DISTINCT_RSD).cast("double").alias(name)
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(col, DISTINCT_LG_K)).cast("double").alias(name)
     return df.groupBy(*by).agg(est) if by else df.agg(est)
 
 
