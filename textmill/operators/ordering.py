@@ -103,9 +103,21 @@ def parse_count_lines(lines: DataFrame, col: str = "value", lower_bound: int | N
     return lines.withColumn("sort_key", F.when(F.size(tokens) == 2, key)).withColumn("reason", reason)
 
 
+def _order(df: DataFrame, key: str, tie: str) -> list[Column]:
+    """``key`` descending, ``tie`` ascending, then the line's ``path, offset`` when present.
+
+    The last two make every row's sort key distinct, so even one line
+    repeated across a third of the input is split between range partitions
+    instead of landing in one task.  Rows equal in ``key`` and ``tie`` are
+    interchangeable, so this does not change any result.
+    """
+    extra = [F.col(c).asc() for c in ("path", "offset") if c in df.columns]
+    return [F.col(key).desc(), F.col(tie).asc(), *extra]
+
+
 def sort_desc(df: DataFrame, key: str, tie: str = "line") -> DataFrame:
     """Rows ordered by ``key`` descending, ties by ``tie`` ascending, with positions."""
-    return number_rows(df, [F.col(key).desc(), F.col(tie).asc()], label="sort-desc")
+    return number_rows(df, _order(df, key, tie), label="sort-desc")
 
 
 def bucketed_sort(
@@ -119,11 +131,10 @@ def bucketed_sort(
     the keys are skewed across the ranges.
     """
     with_bucket = df.withColumn("bucket", range_bucket(key, n, max_value))
-    return number_rows(
-        with_bucket, [F.col(key).desc(), F.col(tie).asc()], group_by="bucket", label="bucketed-sort"
-    )
+    return number_rows(with_bucket, _order(df, key, tie), group_by="bucket", label="bucketed-sort")
 
 
-def bucket_order(key: str, tie: str = "line") -> list[Column]:
+def bucket_order(key: str, tie: str = "line", df: DataFrame | None = None) -> list[Column]:
     """Sort order that writes each bucket's rows in position order."""
-    return [F.col("bucket").asc(), F.col(key).desc(), F.col(tie).asc()]
+    rest = _order(df, key, tie) if df is not None else [F.col(key).desc(), F.col(tie).asc()]
+    return [F.col("bucket").asc(), *rest]

@@ -51,9 +51,9 @@ SELECT path, "offset", value FROM (SELECT path, "offset", value, {SPACE_TOKENS}
 
 
 def valid_count_lines(lines: DataFrame, lower_bound: int | None = -34) -> DataFrame:
-    """``(line, sort_key)`` of usable 'label count' lines, repeats kept."""
+    """``(line, sort_key, path, offset)`` of usable 'label count' lines, repeats kept."""
     parsed = ordering.parse_count_lines(lines, lower_bound=lower_bound)
-    return parsed.filter(F.col("reason").isNull()).select(F.col("value").alias("line"), "sort_key")
+    return parsed.filter(F.col("reason").isNull()).select(F.col("value").alias("line"), "sort_key", "path", "offset")
 
 
 def sort_quarantine(lines: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def write_bucketed_sort(lines: DataFrame, out_dir: str, quarantine_dir: str) ->
     check_output(quarantine_dir, [lines])
     sort_quarantine(lines).filter(F.col("reason") != "token_count").write.mode("overwrite").parquet(quarantine_dir)
     valid = valid_count_lines(lines).withColumn("bucket", ordering.range_bucket("sort_key"))
-    ordered = valid.orderBy(*ordering.bucket_order("sort_key"))
+    ordered = valid.orderBy(*ordering.bucket_order("sort_key", df=valid))
     ordered.select(F.col("line").alias("value"), "bucket").write.mode("overwrite").partitionBy("bucket").text(out_dir)
 
 

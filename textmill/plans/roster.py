@@ -254,16 +254,16 @@ def approx_distinct_students_per_course(spark: SparkSession, tables_dir: str) ->
 
 
 def lookup_join_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lookup-join rows ``(id, name, f1, f2, line)`` without writing any output."""
+    """The lookup-join rows ``(id, name, f1, f2, line, path, offset)`` without writing any output."""
     lookup = checked_lookup(_students(spark, tables_dir))
     matched = joins.lookup_join(_exams(spark, tables_dir), lookup)
-    return matched.filter(~F.col("short")).select("id", "name", "f1", "f2", "line")
+    return matched.filter(~F.col("short")).select("id", "name", "f1", "f2", "line", "path", "offset")
 
 
 def exam_score_bucketed_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named exam results in three fixed score ranges, highest score first in each."""
     rows = lookup_join_rows(spark, tables_dir)
-    scored = rows.select("line", strict_long("f2").alias("score")).filter(F.col("score") > -34)
+    scored = rows.select("line", strict_long("f2").alias("score"), "path", "offset").filter(F.col("score") > -34)
     return ordering.bucketed_sort(scored, "score").select("bucket", "line", "score", "pos")
 
 
