@@ -62,15 +62,13 @@ def utc_log_time(date: Column | str, time: Column | str) -> Column:
     """Parse 'yyyy-MM-dd' and 'HH:mm:ss,SSS' tokens as a UTC instant, or null.
 
     The digit counts are checked exactly, and impossible dates such as
-    February 30 give null.  The zone is fixed, so the result does not depend
-    on the session time zone.
+    February 30 give null.  The text is rewritten as ISO 8601 with a 'Z'
+    zone and cast, which uses Spark's hand-written timestamp parser rather
+    than a pattern formatter, and does not depend on the session time zone.
     """
     d, t = _col(date), _col(time)
-    text = F.concat(d, F.lit(" "), t, F.lit(" +0000"))
-    return F.when(
-        d.rlike(LOG_DATE_PATTERN) & t.rlike(LOG_TIME_PATTERN),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss,SSS Z")),
-    )
+    iso = F.concat(d, F.lit("T"), F.translate(t, ",", "."), F.lit("Z"))
+    return F.when(d.rlike(LOG_DATE_PATTERN) & t.rlike(LOG_TIME_PATTERN), iso.try_cast("timestamp"))
 
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
