@@ -94,3 +94,11 @@ def cold_files_by_owner(listing: DataFrame, cutoff: dt.datetime) -> DataFrame:
         F.count_if(cold).alias("cold_files"),
         F.coalesce(F.sum(F.when(cold, F.col("length"))), F.lit(0)).cast("bigint").alias("cold_bytes"),
     )
+
+
+def owner_growth_per_month(listing: DataFrame) -> DataFrame:
+    """Per owner and UTC month of last modification (first day of the month): files and bytes."""
+    month = F.trunc(utc_day("mtime"), "month").alias("month")
+    return files_only(listing).groupBy("owner", month).agg(
+        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("bytes")
+    )

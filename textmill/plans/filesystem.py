@@ -47,6 +47,12 @@ SELECT owner, count(*) AS files,
 FROM fs_listing WHERE NOT is_dir GROUP BY owner
 """
 
+OWNER_GROWTH_PER_MONTH_SQL = """
+SELECT owner, CAST(date_trunc('month', CAST(timezone('UTC', mtime) AS DATE)) AS DATE) AS month, count(*) AS files,
+       CAST(sum(length) AS BIGINT) AS bytes
+FROM fs_listing WHERE NOT is_dir GROUP BY 1, 2
+"""
+
 
 def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "fs_listing")
@@ -80,3 +86,8 @@ def files_modified_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cold_files_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per owner: files, and files not used since the cold cutoff with their bytes."""
     return filesystem.cold_files_by_owner(_listing(spark, tables_dir), COLD_CUTOFF)
+
+
+def owner_growth_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per owner and UTC month of last modification: files and bytes, to follow storage growth."""
+    return filesystem.owner_growth_per_month(_listing(spark, tables_dir))
