@@ -281,3 +281,14 @@ def test_hot_keys_split_over_slices_give_the_same_pairs(spark):
     split = joins.equi_join(students, exams, hot_rows=4)
     assert sorted(map(tuple, split.collect())) == plain
     assert len(plain) == 2 * 23 + 2 + 1
+
+
+def test_longest_gaps_cross_slice_edges(spark):
+    import datetime as dt
+
+    base = dt.datetime(2025, 3, 1, 10, 0, 0)
+    times = [0, 5, 50, 170, 171, 3600 + 10]
+    rows = [("h1", base + dt.timedelta(seconds=t)) for t in times] + [("h2", base), (None, base)]
+    df = spark.createDataFrame(rows, "host string, event_time timestamp")
+    got = {r["host"]: (r["records"], r["longest_gap_seconds"]) for r in logs.longest_gaps(df).collect()}
+    assert got == {"h1": (6, 3439.0), "h2": (1, 0.0), None: (1, 0.0)}

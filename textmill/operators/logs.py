@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.tokens import split_tokens, token, tokens_from
@@ -133,3 +133,30 @@ def file_metrics(lines: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_record")).alias("error_lines"),
         F.max_by("_end", "offset").alias("bytes"),
     )
+
+
+def longest_gaps(timed: DataFrame, group: str = "host", ts: str = "event_time", slice_unit: str = "minute") -> DataFrame:
+    """Per ``group``: record count and the longest gap between consecutive ``ts`` values, in seconds.
+
+    Sorting a whole group in one task would put a busy host's every record
+    into one window.  Instead each group is cut into time slices: gaps inside
+    a slice come from a window over that slice only, and the gap across each
+    slice boundary is the next slice's first time minus the previous slice's
+    last time, from a window over one summary row per slice.  A group with a
+    single record has a longest gap of 0.
+    """
+    micros = F.unix_micros(F.col(ts))
+    sliced = timed.select(group, micros.alias("_t"), F.date_trunc(slice_unit, F.col(ts)).alias("_slice"))
+    inside = sliced.withColumn(
+        "_gap", F.col("_t") - F.lag("_t").over(Window.partitionBy(group, "_slice").orderBy("_t"))
+    )
+    per_slice = inside.groupBy(group, "_slice").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.max("_gap").alias("_inner")
+    )
+    across = per_slice.withColumn(
+        "_cross", F.col("_first") - F.lag("_last").over(Window.partitionBy(group).orderBy("_slice"))
+    )
+    widest = F.greatest(F.coalesce("_inner", F.lit(0)), F.coalesce("_cross", F.lit(0)))
+    return across.groupBy(group).agg(
+        F.sum("_n").cast("bigint").alias("records"), (F.max(widest) / F.lit(1_000_000.0)).alias("longest_gap_seconds")
+    )

@@ -94,6 +94,15 @@ FROM lagged GROUP BY host
 
 LOG_ETL_INCREMENTAL_SQL = LOG_ETL_SQL
 
+LOG_HOST_SILENCE_SQL = f"""
+WITH {TIMED_RECORDS},
+gaps AS (
+  SELECT host, epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY host ORDER BY event_time) AS gap
+  FROM timed WHERE event_time IS NOT NULL
+)
+SELECT host, count(*) AS records, coalesce(max(gap), 0) / 1000000.0 AS longest_gap_seconds FROM gaps GROUP BY host
+"""
+
 LOG_ERROR_SHARE_PER_HOUR_SQL = f"""
 WITH {TIMED_RECORDS}
 SELECT date_trunc('hour', event_time) AS window_start, count(*) AS records,
@@ -276,3 +285,9 @@ def log_error_share_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.count_if(is_error).alias("error_records")
     )
     return hourly.withColumn("error_share", (F.col("error_records") / F.col("records")).cast("double"))
+
+
+def log_host_silence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host: timed records and the longest silence between consecutive records, in seconds."""
+    timed = logs.record_times(read_log_lines(spark, tables_dir))
+    return logs.longest_gaps(timed, "host", "event_time")
