@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from textmill.operators import ordering, sketches, words
 from textmill.plans.sql_parts import WORDS
-from textmill.session import fresh_dir
+from textmill.session import fresh_dir, materialize
 from textmill.sources.sinks import check_output, text_sink
 from textmill.sources.tables import read_lines
 
@@ -126,7 +126,8 @@ def write_bucketed_word_counts(counts: DataFrame, out_dir: str, inputs=()) -> No
 def word_count_bucketed_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts split into the three fixed count ranges, each ordered by count descending."""
     lines = read_lines(spark, tables_dir, "corpus_lines")
-    counts = words.word_count(lines)
+    # The counts feed both the bucket files and the positions: count once.
+    counts = materialize(words.word_count(lines), "word-counts")
     write_bucketed_word_counts(counts, fresh_dir(spark, "word_count_buckets"), inputs=[lines])
     ranked = ordering.bucketed_sort(counts, "cnt", tie="word")
     return ranked.select("bucket", "word", "cnt", "pos")
