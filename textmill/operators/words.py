@@ -67,3 +67,17 @@ def top_k_per_group(
     survivors = first.filter(F.col("_r") <= k).drop("_r", "_slice")
     ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
     return ranked.filter(F.col("rank") <= k)
+
+
+def count_word_pairs(lines: DataFrame, col: str = "value") -> DataFrame:
+    """``(first, second, cnt)``: occurrences of adjacent word pairs inside each line.
+
+    Pairs never cross lines; a line with fewer than two words gives none.
+    Like single-word counts, pairs are counted partially on each task first.
+    """
+    t = split_tokens(col, WORD_SEPARATORS)
+    pairs = F.transform(
+        F.sequence(F.lit(0), F.size(t) - 2), lambda i: F.struct(F.get(t, i).alias("first"), F.get(t, i + 1).alias("second"))
+    )
+    exploded = lines.select(F.explode(F.when(F.size(t) >= 2, pairs)).alias("p"))
+    return exploded.groupBy("p.first", "p.second").agg(F.count(F.lit(1)).alias("cnt"))

@@ -45,6 +45,12 @@ SELECT path, word, cnt, rank FROM (
 ) WHERE rank <= 10
 """
 
+WORD_PAIR_COUNT_SQL = f"""
+WITH t AS (SELECT {WORDS} AS tk FROM corpus_lines),
+p AS (SELECT unnest(list_zip(tk[1:len(tk)-1], tk[2:len(tk)])) AS z FROM t WHERE len(tk) >= 2)
+SELECT z[1] AS first, z[2] AS second, count(*) AS cnt FROM p GROUP BY 1, 2
+"""
+
 CORPUS_TOKEN_OCCURRENCES_SQL = f"""
 SELECT path, "offset", unnest({WORDS}) AS word FROM corpus_lines
 """
@@ -144,6 +150,11 @@ def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return words.top_k_per_group(counts, "path", k=k).select("path", "word", "cnt", F.col("rank").cast("int"))
 
 
+def word_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each pair of adjacent words within a line, over the whole corpus."""
+    return words.count_word_pairs(read_lines(spark, tables_dir, "corpus_lines"))
+
+
 def corpus_token_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per token occurrence: the line's ``path`` and ``offset`` and the ``word``."""
     return words.explode_tokens(read_lines(spark, tables_dir, "corpus_lines"), keep=("path", "offset"))

@@ -115,6 +115,16 @@ FROM scored WHERE score IS NOT NULL GROUP BY id, name
 """
 
 
+COURSE_SCORE_BANDS_SQL = f"""
+WITH {_KEYED},
+scored AS (
+  SELECT tk[2] AS course, TRY_CAST(tk[3] AS BIGINT) AS score FROM exams
+  WHERE len(tk) >= 3 AND regexp_full_match(tk[3], {INTEGER_SHAPE})
+)
+SELECT course, CAST(floor(score / 10.0) AS BIGINT) * 10 AS band, count(*) AS lines
+FROM scored WHERE score IS NOT NULL GROUP BY 1, 2
+"""
+
 EXAM_LINE_FIELDS_SQL = f"""
 WITH {_KEYED}
 SELECT path, "offset", tk[1] AS id, tk[2] AS course, tk[3] AS score FROM exams
@@ -279,6 +289,16 @@ def exam_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def course_score_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored exam lines per course and ten-point band (band 90 holds 90..99; -10 holds -10..-1)."""
+    exams = _exams(spark, tables_dir)
+    scored = exams.select(token(F.col("fields"), 2).alias("course"), strict_long(token(F.col("fields"), 3)).alias("score"))
+    banded = scored.filter(F.col("score").isNotNull()).select(
+        "course", (F.floor(F.col("score") / F.lit(10)) * F.lit(10)).cast("bigint").alias("band")
+    )
+    return banded.groupBy("course", "band").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def exam_line_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every exam line with its first three comma fields by position; missing fields are null."""
     exams = read_lines(spark, tables_dir, "exam_lines")
