@@ -36,6 +36,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Parse the command line and run one job; ``spark`` defaults to a recommended session."""
     parser = argparse.ArgumentParser(prog="textmill", description="Batch jobs over text lines.")
     parser.add_argument("job", choices=["wordcount", "distinct", "max", "sort", "join", "lookup", "etl"])
     parser.add_argument("paths", nargs="+", help="input path(s) followed by the output folder")

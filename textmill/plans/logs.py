@@ -113,6 +113,7 @@ FROM timed WHERE event_time IS NOT NULL GROUP BY 1
 
 
 def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shipped log lines with the columns the log jobs use, copies included."""
     return read_table(spark, tables_dir, "log_lines").select("path", "offset", "value", "host", "shipped_at")
 
 
