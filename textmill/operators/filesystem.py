@@ -102,3 +102,20 @@ def owner_growth_per_month(listing: DataFrame) -> DataFrame:
     return files_only(listing).groupBy("owner", month).agg(
         F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("bytes")
     )
+
+
+def stale_directories(listing: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Listed directories whose newest file at any depth was modified before ``cutoff``.
+
+    ``(directory, files, bytes, newest)`` over all files beneath each such
+    directory; directories with no file below them are not reported.
+    """
+    if cutoff.tzinfo is None:
+        raise ValueError("cutoff must carry a time zone")
+    files = files_only(listing).select(F.explode(ancestor_directories("path")).alias("directory"), "length", "mtime")
+    below = files.groupBy("directory").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes"), F.max("mtime").alias("newest")
+    )
+    stale = below.filter(F.unix_micros("newest") < F.lit(int(cutoff.timestamp() * 1_000_000)))
+    dirs = listing.filter(F.col("is_dir")).select(F.col("path").alias("directory"))
+    return stale.join(dirs, "directory", "left_semi")

@@ -53,6 +53,14 @@ SELECT owner, CAST(date_trunc('month', CAST(timezone('UTC', mtime) AS DATE)) AS
 FROM fs_listing WHERE NOT is_dir GROUP BY 1, 2
 """
 
+STALE_DIRECTORIES_SQL = """
+SELECT d.path AS directory, count(*) AS files, CAST(sum(f.length) AS BIGINT) AS bytes, max(f.mtime) AS newest
+FROM (SELECT path FROM fs_listing WHERE is_dir) d
+JOIN (SELECT path, length, mtime FROM fs_listing WHERE NOT is_dir) f ON starts_with(f.path, d.path || '/')
+GROUP BY d.path
+HAVING max(f.mtime) < TIMESTAMPTZ '2024-12-28 00:00:00+00'
+"""
+
 
 def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "fs_listing")
@@ -91,3 +99,8 @@ def cold_files_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
 def owner_growth_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per owner and UTC month of last modification: files and bytes, to follow storage growth."""
     return filesystem.owner_growth_per_month(_listing(spark, tables_dir))
+
+
+def stale_directories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directories whose newest file below them predates the cold cutoff, with files and bytes."""
+    return filesystem.stale_directories(_listing(spark, tables_dir), COLD_CUTOFF)

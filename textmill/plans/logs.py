@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.functions.tokens import split_tokens, words
+from textmill.functions.values import utc_log_time
 from textmill.operators import logs, sketches
 from textmill.plans.sql_parts import LOG_TOKENS, TIMED_RECORDS, WORDS
 from textmill.session import fresh_dir
@@ -103,6 +104,13 @@ gaps AS (
 SELECT host, count(*) AS records, coalesce(max(gap), 0) / 1000000.0 AS longest_gap_seconds FROM gaps GROUP BY host
 """
 
+LOG_LOGGER_FIRST_SEEN_SQL = f"""
+WITH {TIMED_RECORDS}
+SELECT tk[4] AS logger, count(*) AS records, count(DISTINCT host) AS hosts,
+       min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM timed WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
 LOG_ERROR_SHARE_PER_HOUR_SQL = f"""
 WITH {TIMED_RECORDS}
 SELECT date_trunc('hour', event_time) AS window_start, count(*) AS records,
@@ -292,3 +300,16 @@ def log_host_silence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host: timed records and the longest silence between consecutive records, in seconds."""
     timed = logs.record_times(read_log_lines(spark, tables_dir))
     return logs.longest_gaps(timed, "host", "event_time")
+
+
+def log_logger_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per logger: timed records, distinct named hosts, and the first and last record time."""
+    fields = logs.log_fields(read_log_lines(spark, tables_dir)).filter(F.col("is_record") & ~F.col("short_time"))
+    timed = fields.withColumn("event_time", utc_log_time("date", "time")).filter(F.col("event_time").isNotNull())
+    distinct = logs.distinct_lines(timed, ["logger", "host", "event_time"])
+    return distinct.groupBy("logger").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("host").alias("hosts"),
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+    )
