@@ -73,11 +73,14 @@ def count_word_pairs(lines: DataFrame, col: str = "value") -> DataFrame:
     """``(first, second, cnt)``: occurrences of adjacent word pairs inside each line.
 
     Pairs never cross lines; a line with fewer than two words gives none.
-    Like single-word counts, pairs are counted partially on each task first.
+    The pairs come from zipping the word array with itself shifted by one,
+    which is linear in the line length, and like single-word counts they are
+    counted partially on each task first.
     """
-    t = split_tokens(col, WORD_SEPARATORS)
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.size(t) - 2), lambda i: F.struct(F.get(t, i).alias("first"), F.get(t, i + 1).alias("second"))
+    tokens = lines.select(split_tokens(col, WORD_SEPARATORS).alias("_t"))
+    n = F.size("_t")
+    pairs = F.arrays_zip(F.slice("_t", 1, n - 1).alias("first"), F.slice("_t", 2, n - 1).alias("second"))
+    exploded = tokens.filter(n >= 2).select(F.explode(pairs).alias("p"))
+    return exploded.groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second")).agg(
+        F.count(F.lit(1)).alias("cnt")
     )
-    exploded = lines.select(F.explode(F.when(F.size(t) >= 2, pairs)).alias("p"))
-    return exploded.groupBy("p.first", "p.second").agg(F.count(F.lit(1)).alias("cnt"))
