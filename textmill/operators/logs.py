@@ -23,6 +23,14 @@ from textmill.functions.tokens import split_tokens, token, tokens_from
 from textmill.functions.values import seconds_between, utc_log_time
 
 RECORD_COLUMNS = ("date", "time", "hour", "level", "logger", "message")
+
+# The record test as one pass over the line: optional leading spaces, a first
+# token of exactly ten characters, then at least three more space-separated
+# tokens.  Filters on it are pushed into the scan stage without re-splitting.
+RECORD_PATTERN = r"\A *[^ ]{10} +[^ ]+ +[^ ]+ +[^ ]+"
+
+# A record whose second token is a single character (too short for an hour).
+SHORT_TIME_PATTERN = r"\A *[^ ]{10} +[^ ] "
 LINE_KEY = ("path", "offset")
 
 
@@ -32,18 +40,20 @@ def log_fields(lines: DataFrame, col: str = "value") -> DataFrame:
     ``is_record``, ``short_time`` and the record columns ``date, time, hour,
     level, logger, message``; ``message`` is tokens five onward joined by one
     space ('' when there are none).  The record columns are null on lines
-    that are not records.
+    that are not records.  The line is split once, in its own projection, and
+    every field reads that token array.
     """
-    t = split_tokens(col, " ")
-    is_record = (F.size(t) >= 4) & (F.length(token(t, 1)) == 10)
+    split = lines.withColumn("_tokens", split_tokens(col, " "))
+    t = F.col("_tokens")
+    is_record = F.col(col).rlike(RECORD_PATTERN)
 
     def when_record(c: Column) -> Column:
         return F.when(is_record, c)
 
-    return lines.select(
-        "*",
+    return split.select(
+        *[F.col(c) for c in lines.columns],
         is_record.alias("is_record"),
-        (is_record & (F.length(token(t, 2)) < 2)).alias("short_time"),
+        (is_record & F.col(col).rlike(SHORT_TIME_PATTERN)).alias("short_time"),
         when_record(token(t, 1)).alias("date"),
         when_record(token(t, 2)).alias("time"),
         when_record(F.substring(token(t, 2), 1, 2)).alias("hour"),
@@ -55,8 +65,7 @@ def log_fields(lines: DataFrame, col: str = "value") -> DataFrame:
 
 def record_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     """Keep the lines that are records: four or more tokens, the first ten characters long."""
-    t = split_tokens(col, " ")
-    return lines.filter((F.size(t) >= 4) & (F.length(token(t, 1)) == 10))
+    return lines.filter(F.col(col).rlike(RECORD_PATTERN))
 
 
 def distinct_lines(df: DataFrame, cols: Sequence[str | Column] = ()) -> DataFrame:
