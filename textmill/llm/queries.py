@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm import contamination, language, packing, quality, sharding, toxicity
+from textmill.llm import contamination, language, packing, pii, quality, secrets, sharding, toxicity
 from textmill.llm.text import fold
 from textmill.sources.tables import read_table
 
@@ -78,3 +78,40 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 4096 tokens."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(_texts(spark, tables_dir), vocabulary, capacity=4096, end_id=1)
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: what fixed patterns find, and further mentions of it.
+
+    The counts and ``base_sha256`` cover the patterns' spans; ``spans`` lists all.
+    """
+    docs = _texts(spark, tables_dir)
+    found = docs.select("doc_id", pii.personal_data(pii.train(docs)).alias("found"))
+    return found.select(
+        "doc_id",
+        *[_count_kind("found.base", number).alias(f"n_{kind}") for number, kind in enumerate(pii.KINDS)],
+        F.sha2(pii.render_spans(F.col("found.base")), 256).alias("base_sha256"),
+        pii.render_spans(F.concat("found.base", "found.added")).alias("spans"),
+        F.size("found.added").alias("n_added"),
+    )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document, and how many of them look live.
+
+    The counts and ``base_sha256`` cover the fixed patterns; ``spans`` adds
+    opaque tokens that a single source has.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    found = secrets.find_secrets(docs)
+    return found.select(
+        "doc_id",
+        *[_count_kind("base_spans", number).alias(f"n_{kind}") for number, kind in enumerate(secrets.BASE_KINDS)],
+        F.sha2(secrets.render_spans(F.col("base_spans")), 256).alias("base_sha256"),
+        secrets.render_spans(F.col("spans")).alias("spans"),
+        F.size("live_values").alias("n_live"),
+    )
+
+
+def _count_kind(spans: str, kind: int) -> Column:
+    return F.size(F.filter(F.col(spans), lambda s: s["kind"] == kind)).cast("bigint")
