@@ -56,11 +56,24 @@ def test_ownership_separates_examples_from_live_values(spark):
     rows += [(200 + i, "shared " + "Ab1" * 10, f"owner{i}") for i in range(2)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
     found = {r.doc_id: r for r in secrets.find_secrets(docs).collect()}
-    assert found[0].live_values == [] and len(found[0].spans) == 1
-    assert sorted(found[100].live_values) == sorted([OWN, "mine-alone"])
+    assert found[0].live_spans == [] and len(found[0].spans) == 1
+    assert sorted(s.value for s in found[100].live_spans) == sorted([OWN, "mine-alone"])
     assert [(s.start, s.end) for s in found[101].spans] == [(6, 6 + len(OWN))] and found[101].base_spans == []
     assert found[200].spans == [] and found[102].spans == []
 
 
+def test_redaction_replaces_live_values_only(spark):
+    rows = [(i, "say token=example-value é", f"owner{i}") for i in range(6)]
+    rows += [(10, "é🙂 secret: because, as because", "me"), (11, "token='" + "0123456789abcdef" * 2 + "' end", "me"), (12, None, "me"), (13, "clean", None)]
+    docs = spark.createDataFrame([(*r, r[1] and len(r[1])) for r in rows], "doc_id bigint, text string, source string, n_chars int")
+    result = secrets.redact_live_secrets(docs, length_col="n_chars")
+    assert result.schema == docs.schema
+    found = {r.doc_id: r for r in result.collect()}
+    assert found[0].text == rows[0][1]
+    assert found[10].text == "é🙂 secret: [secret], as because" and found[10].n_chars == len(found[10].text)
+    assert found[11].text == "token='[secret]' end"
+    assert found[12].text is None and found[13].text == "clean"
+
+
 def test_empty_table(documents):
     assert secrets.find_secrets(documents([])).count() == 0

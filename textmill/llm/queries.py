@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm import contamination, language, packing, pii, quality, secrets, sharding, toxicity
+from textmill.llm import contamination, language, near_duplicates, neighbours, packing, pii, quality, secrets, sharding, toxicity
 from textmill.llm.text import fold
 from textmill.sources.tables import read_table
 
@@ -109,9 +109,19 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[_count_kind("base_spans", number).alias(f"n_{kind}") for number, kind in enumerate(secrets.BASE_KINDS)],
         F.sha2(secrets.render_spans(F.col("base_spans")), 256).alias("base_sha256"),
         secrets.render_spans(F.col("spans")).alias("spans"),
-        F.size("live_values").alias("n_live"),
+        F.size("live_spans").alias("n_live"),
     )
 
 
 def _count_kind(spans: str, kind: int) -> Column:
     return F.size(F.filter(F.col(spans), lambda s: s["kind"] == kind)).cast("bigint")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest embeddings of every hundredth one, searched among all."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("id") % 100 == 0, k=10)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of every document among those that share four fifths of their 5-word shingles."""
+    return near_duplicates.near_duplicate_classes(_texts(spark, tables_dir))

@@ -96,20 +96,22 @@ def find_secrets(
     owner_col: str = "source",
     repository_col: str = "doc_id",
     example_owners: int = EXAMPLE_OWNERS,
+    keep_text: bool = False,
 ) -> DataFrame:
-    """Add ``base_spans``, ``spans`` and ``live_values`` to every row of ``docs`` but its text.
+    """Add ``base_spans``, ``spans`` and ``live_spans`` to every row of ``docs``.
 
     ``base_spans`` follows from the text alone.  ``spans`` adds opaque tokens
-    that a single owner has.  ``live_values`` are the distinct credentials that
-    fewer than ``example_owners`` owners have.  Owners and repositories that
-    are null count as one more owner and repository.  Null and empty texts
-    hold nothing; repeated rows are kept.  ``docs`` must not have columns of
-    the three names.
+    that a single owner has.  ``live_spans`` are those of ``spans`` whose
+    credential fewer than ``example_owners`` owners have.  Owners and
+    repositories that are null count as one more owner and repository.  Null
+    and empty texts hold nothing; repeated rows are kept.  ``docs`` must not
+    have columns of the three names.  The text column is only returned with
+    ``keep_text``.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     row = free_name(docs, "_row")
     base = F.concat(*[_spans(text, kind) for kind in BASE_KINDS])
-    kept = [c for c in docs.columns if c != text_col]
+    kept = [c for c in docs.columns if keep_text or c != text_col]
     owner, repository = (F.coalesce(F.xxhash64(F.col(c)), F.lit(0)).alias(n) for c, n in ((owner_col, "_owner"), (repository_col, "_repository")))
     found = docs.select(*kept, F.monotonically_increasing_id().alias(row), owner, repository, base.alias("_base"), _spans(text, "token").alias("_tokens"))
     # An opaque token inside another credential is no find of its own.
@@ -130,12 +132,45 @@ def find_secrets(
     live = F.col("owners") < example_owners
     by_row = judged.groupBy(row).agg(
         F.collect_list(F.when(counts | (F.col("owners") == 1), F.col("span"))).alias("spans"),
-        F.collect_set(F.when((counts & live) | (F.col("owners") == 1), F.col("span.value"))).alias("live_values"),
+        F.collect_list(F.when((counts & live) | (F.col("owners") == 1), F.col("span"))).alias("live_spans"),
     )
-    joined = found.join(by_row, row, "left")
+    joined = found.join(_broadcast_if_small(by_row), row, "left")
     return joined.select(
         *kept,
         F.col("_base").alias("base_spans"),
         F.coalesce("spans", F.col("_base")).alias("spans"),
-        F.coalesce("live_values", F.array().cast("array<string>")).alias("live_values"),
+        F.coalesce("live_spans", F.slice("_base", 1, 0)).alias("live_spans"),
     )
+
+
+def _broadcast_if_small(by_row: DataFrame, most: int = 32 << 20) -> DataFrame:
+    """Mark the finds for broadcast if they are measured to fit, so that texts needn't be shuffled."""
+    stored = materialize(by_row, "secret-finds")
+    values = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + F.octet_length(s["value"]) + 64)
+    return F.broadcast(stored) if (stored.agg(F.sum(2 * values + 64)).first()[0] or 0) <= most else stored
+
+
+def redact_live_secrets(docs: DataFrame, text_col: str = "text", length_col: str | None = None, marker: str = "[secret]", **columns: str) -> DataFrame:
+    """``docs`` with ``marker`` in place of every live-looking credential.
+
+    Copied examples stay, and so do all other texts.  ``length_col`` is set
+    to the new length where a text changes.  ``columns`` are those that
+    ``find_secrets`` takes.
+    """
+    def replace(state: Column, span: Column) -> Column:
+        start = span["end"] - F.length(span["value"])
+        before = F.substring(F.col(text_col), (state["at"] + 1).cast("int"), (start - state["at"]).cast("int"))
+        text = F.when(start >= state["at"], F.concat(state["text"], before, F.lit(marker))).otherwise(state["text"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), text.alias("text"))
+
+    found = find_secrets(docs, text_col, keep_text=True, **columns)
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
+    # By where each credential begins, not the words before it.
+    ordered = F.array_sort("live_spans", lambda a, b: ((a["end"] - F.length(a["value"])) - (b["end"] - F.length(b["value"]))).cast("int"))
+    rest = lambda done: F.concat(done["text"], F.substring(F.col(text_col), (done["at"] + 1).cast("int"), F.length(text_col)))
+    changed = F.size("live_spans") > 0
+    clean = F.when(changed, F.aggregate(ordered, start, replace, rest)).otherwise(F.col(text_col))
+    result = {text_col: clean}
+    if length_col:
+        result[length_col] = F.when(changed, F.length(clean)).otherwise(F.col(length_col)).cast(docs.schema[length_col].dataType)
+    return found.select(*[result[c].alias(c) if c in result else F.col(c) for c in docs.columns])
