@@ -169,8 +169,9 @@ def redact_live_secrets(docs: DataFrame, text_col: str = "text", length_col: str
     ordered = F.array_sort("live_spans", lambda a, b: ((a["end"] - F.length(a["value"])) - (b["end"] - F.length(b["value"]))).cast("int"))
     rest = lambda done: F.concat(done["text"], F.substring(F.col(text_col), (done["at"] + 1).cast("int"), F.length(text_col)))
     changed = F.size("live_spans") > 0
-    clean = F.when(changed, F.aggregate(ordered, start, replace, rest)).otherwise(F.col(text_col))
-    result = {text_col: clean}
+    clean = free_name(found, "_clean")
+    found = found.withColumn(clean, F.when(changed, F.aggregate(ordered, start, replace, rest)).otherwise(F.col(text_col)))
+    result = {text_col: F.col(clean)}
     if length_col:
         result[length_col] = F.when(changed, F.length(clean)).otherwise(F.col(length_col)).cast(docs.schema[length_col].dataType)
     return found.select(*[result[c].alias(c) if c in result else F.col(c) for c in docs.columns])
