@@ -18,6 +18,7 @@ a threshold.  The result is each text's class: all that links connect.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,9 +35,13 @@ from textmill.session import materialize
 PERCENT = 80
 # Sets compared in one task at a time.
 BLOCK_SETS = 512
-# A shingle is common if a task finds it in this share of its texts, and in at least COMMON_TEXTS.
-COMMON_SHARE = 0.002
-COMMON_TEXTS = 20
+# Shingle occurrences are counted in 2^COUNTER_BITS counters: 32 MB in each task that reads them.
+COUNTER_BITS = 25
+_PARTS = 1024
+# Counts are kept as _SCALE times their binary logarithm.
+_SCALE = 10
+# Index lists of shingles counted at least 1,000 times are cut into slices.
+_COMMON = 100
 _SLICES = 64
 
 
@@ -46,47 +51,49 @@ def _signature(found: np.ndarray) -> int:
 
 
 def _sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """``id, n_shingles, signature`` of all texts, and the common shingles from rarest to commonest.
+    """``id, n_shingles, signature`` of all texts, and how often shingles occur.
 
-    A shingle in more than ``COMMON_SHARE`` of all texts is that common in at
-    least one task, so reporting each task's common ones misses none, and a
-    task can't have more of them than its texts' mean length allows.
+    Occurrences are counted over all texts in a table of fixed size, by the
+    first bits of a shingle's hash, and returned on a logarithmic scale from 0
+    to 255.  They only decide which shingles are indexed first, so shingles
+    that share a counter cost time but no links.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, held, counts = 0, [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        counters = np.zeros(1 << COUNTER_BITS, dtype=np.uint16)
+        names = ["id", "n", "number", "counters"]
         for batch in batches:
             sets = list(shingle_sets(batch.column(1)))
-            texts += len(sets)
             columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([_signature(s) for s in sets], pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([True] * len(sets), pa.bool_())], ["id", "n", "number", "is_text"])
-            found, n = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-            # What only one text of a batch has cannot become common in the task unless other batches have it often.
-            often = n >= max(2, COMMON_SHARE * len(sets))
-            held.append(found[often])
-            counts.append(n[often])
-        found, place = np.unique(np.concatenate(held), return_inverse=True)
-        total = np.bincount(place, np.concatenate(counts), len(found)).astype(np.int64)
-        common = total >= max(COMMON_TEXTS, COMMON_SHARE * texts)
-        n = int(common.sum())
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(n, pa.int64()), pa.array(total[common]), pa.array(found[common].view(np.int64)), pa.array([False] * n, pa.bool_())],
-            ["id", "n", "number", "is_text"],
-        )
-
-    measured = materialize(docs.mapInArrow(measure, "id bigint, n bigint, number bigint, is_text boolean"), "shingle-sets")
-    common = measured.filter("not is_text").groupBy("number").agg(F.sum("n").alias("n")).orderBy("n", "number").toPandas()
-    return measured.filter("is_text").select("id", F.col("n").alias("n_shingles"), F.col("number").alias("signature")), common["number"].to_numpy(np.int64).view(np.uint64)
-
-
-def _index_lists(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """The index: for each text ``signature, shingle, is_common`` of its first shingles.
-
-    Two sets of sizes a and b with a link share at least ``PERCENT`` hundredths
-    of the larger one, so they meet in their first ``a - ceil(0.8 a) + 1``.
+            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(sets), pa.binary())], names)
+            for some in sets:
+                np.add.at(counters, some >> np.uint64(64 - COUNTER_BITS), np.uint16(1))
+            np.minimum(counters, 50_000, out=counters)
+        parts = [zlib.compress(part.tobytes(), 1) for part in np.split(counters, _PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.nulls(_PARTS, pa.int64()), pa.nulls(_PARTS, pa.int64()), pa.array(np.arange(_PARTS)), pa.array(parts, pa.binary())], names)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        total = np.zeros((1 << COUNTER_BITS) // _PARTS)
+        for part in table["counters"]:
+            total += np.frombuffer(zlib.decompress(part.as_py()), np.uint16)
+        scaled = np.minimum(255, np.ceil(_SCALE * np.log2(total + 1))).astype(np.uint8)
+        return pa.table({"number": table["number"][:1], "counters": pa.array([zlib.compress(scaled.tobytes(), 1)], pa.binary())})
+
+    measured = materialize(docs.mapInArrow(measure, "id bigint, n bigint, number bigint, counters binary"), "shingle-sets")
+    parts = measured.filter("counters is not null").groupBy("number").applyInArrow(add_up, "number bigint, counters binary")
+    occurrences = np.zeros((_PARTS, (1 << COUNTER_BITS) // _PARTS), dtype=np.uint8)
+    for part in parts.collect():
+        occurrences[part.number] = np.frombuffer(zlib.decompress(part.counters), np.uint8)
+    sets = measured.filter("counters is null").select("id", F.col("n").alias("n_shingles"), F.col("number").alias("signature"))
+    return sets, occurrences.ravel()
+
+
+def _index_lists(docs: DataFrame, occurrences: np.ndarray) -> DataFrame:
+    """The index: for each text ``signature, shingle, is_common`` of its first shingles, rare ones first.
+
+    Two linked sets share at least ``PERCENT`` hundredths of the larger one's
+    ``n`` shingles, so they meet in the first ``n - ceil(0.8 n) + 1`` of both.
     """
-    by_value = np.argsort(common)
-    values = common[by_value]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,12 +101,10 @@ def _index_lists(docs: DataFrame, common: np.ndarray) -> DataFrame:
             for found in shingle_sets(batch.column(0)):
                 if not len(found):
                     continue
-                at = np.minimum(np.searchsorted(values, found), max(len(values) - 1, 0))
-                is_common = values[at] == found if len(values) else np.zeros(len(found), dtype=bool)
-                rank = by_value[at[is_common]]
-                order = np.concatenate([np.flatnonzero(~is_common), np.flatnonzero(is_common)[np.argsort(rank)]])
+                often = occurrences[found >> np.uint64(64 - COUNTER_BITS)]
+                order = np.argsort((often.astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8)), kind="stable")
                 first = order[: len(found) - -(-PERCENT * len(found) // 100) + 1]
-                rows.append((np.full(len(first), _signature(found)), found[first], is_common[first]))
+                rows.append((np.full(len(first), _signature(found)), found[first], often[first] >= _COMMON))
             signatures, shingles, flags = (np.concatenate(c) for c in zip(*rows))
             yield pa.RecordBatch.from_arrays([pa.array(signatures), pa.array(shingles.view(np.int64)), pa.array(flags)], ["signature", "shingle", "is_common"])
 
@@ -245,8 +250,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     repeated rows are kept.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).filter(F.col("id").isNotNull())
-    sets, common = _sets(texts)
-    lists = _index_lists(texts, common)
+    sets, occurrences = _sets(texts)
+    lists = _index_lists(texts, occurrences)
     groups = connected(_list_edges(lists))
     roots = connected(_links(texts, sets.filter("n_shingles > 0"), groups))
     root: Column = F.coalesce("root", "signature")
