@@ -33,6 +33,8 @@ from textmill.session import materialize
 
 # Links need at least this many hundredths of common shingles.
 PERCENT = 80
+# Linked sets lie in the same or in neighbouring size classes of this logarithmic width.
+_CLASS_WIDTH = float(-np.log(PERCENT / 100 - 1e-9))
 # Sets compared in one task at a time.
 BLOCK_SETS = 512
 # Shingle occurrences are counted in 2^COUNTER_BITS counters: 32 MB in each task that reads them.
@@ -89,7 +91,7 @@ def _sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
 
 def _index_lists(docs: DataFrame, occurrences: np.ndarray) -> DataFrame:
-    """The index: for each text ``signature, shingle, is_common`` of its first shingles, rare ones first.
+    """The index: for each text ``signature, size_class, shingle, is_common`` of its first shingles, rare ones first.
 
     Two linked sets share at least ``PERCENT`` hundredths of the larger one's
     ``n`` shingles, so they meet in the first ``n - ceil(0.8 n) + 1`` of both.
@@ -97,29 +99,36 @@ def _index_lists(docs: DataFrame, occurrences: np.ndarray) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[tuple[np.ndarray, ...]] = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool))]
+            rows: list[tuple[np.ndarray, ...]] = [(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.uint64), np.empty(0, bool))]
             for found in shingle_sets(batch.column(0)):
                 if not len(found):
                     continue
                 often = occurrences[found >> np.uint64(64 - COUNTER_BITS)]
                 order = np.argsort((often.astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8)), kind="stable")
                 first = order[: len(found) - -(-PERCENT * len(found) // 100) + 1]
-                rows.append((np.full(len(first), _signature(found)), found[first], often[first] >= _COMMON))
-            signatures, shingles, flags = (np.concatenate(c) for c in zip(*rows))
-            yield pa.RecordBatch.from_arrays([pa.array(signatures), pa.array(shingles.view(np.int64)), pa.array(flags)], ["signature", "shingle", "is_common"])
+                size = np.full(len(first), int(np.log(len(found)) / _CLASS_WIDTH), dtype=np.int32)
+                rows.append((np.full(len(first), _signature(found)), size, found[first], often[first] >= _COMMON))
+            signatures, sizes, shingles, flags = (np.concatenate(c) for c in zip(*rows))
+            arrays = [pa.array(signatures), pa.array(sizes), pa.array(shingles.view(np.int64)), pa.array(flags)]
+            yield pa.RecordBatch.from_arrays(arrays, ["signature", "size_class", "shingle", "is_common"])
 
-    return docs.select("text").mapInArrow(index, "signature bigint, shingle bigint, is_common boolean")
+    return docs.select("text").mapInArrow(index, "signature bigint, size_class int, shingle bigint, is_common boolean")
 
 
 def _list_edges(lists: DataFrame) -> DataFrame:
-    """Tie every set to the smallest signature in each of its index lists, as ``a, b``.
+    """Tie sets that share an index list and may be linked by their sizes, as ``a, b``.
 
-    Lists of common shingles may hold any share of all sets, so they are cut
-    into slices, whose smallest signatures are then tied together.
+    A list is read by size.  Where a size class is missing, no set before the
+    gap can be linked to one after it, so a new run begins; every set is tied
+    to the first of its run.  Lists of common shingles may hold any share of
+    all sets, so they are cut into slices, whose first sets are then tied
+    together.
     """
     part = F.when(F.col("is_common"), F.pmod("signature", F.lit(_SLICES))).otherwise(0)
-    own = Window.partitionBy("shingle", part)
-    tied = lists.withColumn("first", F.min("signature").over(own))
+    own = Window.partitionBy("shingle", part).orderBy("size_class", "signature")
+    gap = F.col("size_class") - F.coalesce(F.lag("size_class").over(own), F.lit(-2)) > 1
+    so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tied = lists.withColumn("start", F.when(gap, F.col("signature"))).withColumn("first", F.last("start", ignorenulls=True).over(so_far))
     shared = materialize(tied.filter(F.col("is_common") | (F.col("first") != F.col("signature"))), "index-lists")
     heads = shared.filter("is_common").select("shingle", "first").distinct()
     heads = heads.select(F.col("first").alias("a"), F.min("first").over(Window.partitionBy("shingle")).alias("b"))
@@ -156,7 +165,7 @@ def _blocks(groups: DataFrame) -> DataFrame:
     small = known.filter(F.col("members") <= BLOCK_SETS)
     alone = small.select("signature", F.concat_ws("/", F.pmod(F.xxhash64("root"), F.lit(total // BLOCK_SETS + 1))).alias("task"), F.lit(0).alias("side"))
     # Linked sets differ in size by the threshold at most, that is by one class.
-    level = F.floor(F.log(F.col("n_shingles")) / float(-np.log(PERCENT / 100 - 1e-9))).cast("int")
+    level = F.floor(F.log(F.col("n_shingles")) / _CLASS_WIDTH).cast("int")
     large = known.filter(F.col("members") > BLOCK_SETS).withColumn("level", level)
     counts = large.groupBy("root", "level").agg(F.count(F.lit(1)).alias("held"))
     cuts = counts.select("root", "level", F.ceil(F.col("held") / BLOCK_SETS).cast("int").alias("cuts"))
