@@ -9,17 +9,13 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from table_views import data_dir
 from textmill.session import recommended_conf
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="textmill-tests-")
@@ -47,13 +43,3 @@ def small_tables() -> str:
 @pytest.fixture(scope="session")
 def tiny_tables() -> str:
     return os.path.join(data_dir(), "sf0.001")
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every table of ``tables_dir`` registered as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in os.listdir(tables_dir):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{tables_dir}/{name}')")
-    return con

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from table_views import data_dir
 from textmill.operators import logs, words
 from textmill.plans import corpus, frequencies, roster
 from textmill.plans import logs as log_plans

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import data_dir, duck
+from table_views import data_dir, duck
 from compare import assert_same_rows
 from textmill.plans import corpus, filesystem, frequencies, logs, numbers, roster
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_views import data_dir
 from textmill.operators import joins, logs, numbers, words
 from textmill.plans import corpus, frequencies, roster
 from textmill.plans import logs as log_plans

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_dir
+from table_views import data_dir
 from textmill.operators import filesystem, joins, words
 from textmill.plans import logs as log_plans
 from textmill.plans import roster

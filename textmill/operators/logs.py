@@ -101,6 +101,17 @@ def line_quarantine(lines: DataFrame) -> DataFrame:
     return distinct_lines(bad, ["value", "reason"])
 
 
+def level_folder() -> Column:
+    """Folder name of a record's level: the level itself, or a shortened one with its hash.
+
+    Any third token counts as a level, and file systems limit names to 255
+    bytes, of which escaping may take three per character.
+    """
+    level = F.col("level")
+    short = F.concat(F.substring(level, 1, 16), F.lit("-"), F.md5(level))
+    return F.when(F.octet_length(level) > 80, short).otherwise(level)
+
+
 def log_route(date: Column | str, time: Column | str, level: Column | str) -> Column:
     """The original output route 'yyyy/MM/dd/HH/LEVEL', built from raw tokens."""
     d = F.col(date) if isinstance(date, str) else date

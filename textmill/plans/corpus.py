@@ -78,7 +78,7 @@ def write_word_count(lines: DataFrame, out_dir: str) -> None:
 
 def read_word_count(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read a word count text folder back into typed ``(word, cnt)`` rows."""
-    return parse_count_text(spark.read.text(out_dir))
+    return parse_count_text(spark.read.text(out_dir, lineSep="\n"))
 
 
 def write_distinct_words(lines: DataFrame, out_dir: str) -> None:
@@ -104,7 +104,7 @@ def distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct words of the corpus, written as text and returned as read back from it."""
     out = fresh_dir(spark, "distinct_words")
     write_distinct_words(read_lines(spark, tables_dir, "corpus_lines"), out)
-    return spark.read.text(out).select(F.col("value").alias("word"))
+    return spark.read.text(out, lineSep="\n").select(F.col("value").alias("word"))
 
 
 def word_count_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from textmill.functions.tokens import split_tokens, words
 from textmill.functions.values import utc_log_time
 from textmill.operators import logs, sketches
 from textmill.plans.sql_parts import LOG_TOKENS, TIMED_RECORDS, WORDS
-from textmill.session import fresh_dir
+from textmill.session import fresh_dir, materialize
 from textmill.sources.sinks import check_output, partitioned_text_sink
 from textmill.sources.tables import read_table
 
@@ -125,16 +125,21 @@ def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "log_lines").select("path", "offset", "value", "host", "shipped_at")
 
 
-def write_log_etl(lines: DataFrame, out_dir: str, quarantine_dir: str) -> None:
+def write_log_etl(lines: DataFrame, out_dir: str, quarantine_dir: str) -> DataFrame:
     """Replace ``out_dir`` with tab-separated records in ``date=/hour=/level=`` folders.
 
     Copies of a line are written once.  Records with a one-character time go
     to ``quarantine_dir`` as a Parquet table instead.  The partitioned write
     is rebalanced, so a busy hour and level is written by several tasks.
+    Returns the records; they are parsed once, into the work area.
     """
+    check_output(out_dir, [lines])
     check_output(quarantine_dir, [lines])
     logs.short_time_records(lines).write.mode("overwrite").parquet(quarantine_dir)
-    partitioned_text_sink(logs.log_records(lines), out_dir, logs.render_record(), PARTITION_COLUMNS, inputs=[lines])
+    records = materialize(logs.log_records(lines), "log-records")
+    routed = records.select(logs.render_record().alias("line"), "date", "hour", logs.level_folder().alias("level"))
+    partitioned_text_sink(routed, out_dir, "line", PARTITION_COLUMNS)
+    return records
 
 
 def parse_log_output(df: DataFrame) -> DataFrame:
@@ -147,13 +152,13 @@ def parse_log_output(df: DataFrame) -> DataFrame:
     tail = F.get(parts, 4)
     message = F.when(tail == "", F.lit("")).otherwise(tail.substr(F.lit(1), F.length(tail) - 1))
     return df.select(
-        "date", F.get(parts, 1).alias("time"), "hour", "level", F.get(parts, 3).alias("logger"), message.alias("message")
+        "date", F.get(parts, 1).alias("time"), "hour", F.get(parts, 2).alias("level"), F.get(parts, 3).alias("logger"), message.alias("message")
     )
 
 
 def read_log_day(spark: SparkSession, out_dir: str, day: str) -> DataFrame:
     """Records of one day from an ETL output folder, reading only that day's partitions."""
-    df = spark.read.schema(LOG_OUTPUT_SCHEMA).text(out_dir).filter(F.col("date") == day)
+    df = spark.read.schema(LOG_OUTPUT_SCHEMA).text(out_dir, lineSep="\n").filter(F.col("date") == day)
     return parse_log_output(df)
 
 
@@ -161,8 +166,7 @@ def log_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse log lines into records, write them partitioned by date, hour and level, return the records."""
     lines = read_log_lines(spark, tables_dir)
     out = fresh_dir(spark, "log_etl")
-    write_log_etl(lines, out, out + "-quarantine")
-    return logs.log_records(lines)
+    return write_log_etl(lines, out, out + "-quarantine")
 
 
 def log_day_extract(spark: SparkSession, tables_dir: str, day: str = "2025-03-14") -> DataFrame:
@@ -234,7 +238,7 @@ def log_etl_route_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write records by original route and return ``(route, line)`` as read back from the folder."""
     out = fresh_dir(spark, "route_layout")
     write_route_layout(read_log_lines(spark, tables_dir), out)
-    return spark.read.schema("value string, route string").text(out).select("route", F.col("value").alias("line"))
+    return spark.read.schema("value string, route string").text(out, lineSep="\n").select("route", F.col("value").alias("line"))
 
 
 def log_message_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def max_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest valid integer of ``number_lines``, floored at zero, read back from its text output."""
     out = fresh_dir(spark, "max_value")
     write_max_value(read_lines(spark, tables_dir, "number_lines"), out, out + "-quarantine")
-    return spark.read.text(out).select(F.col("value").cast("bigint").alias("max_value"))
+    return spark.read.text(out, lineSep="\n").select(F.col("value").cast("bigint").alias("max_value"))
 
 
 def number_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

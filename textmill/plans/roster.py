@@ -166,7 +166,7 @@ def student_exam_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     students, exams = _students(spark, tables_dir), _exams(spark, tables_dir)
     out = fresh_dir(spark, "student_exam_join")
     write_student_exam_join(students, exams, out, out + "-quarantine")
-    lines = spark.read.text(out)
+    lines = spark.read.text(out, lineSep="\n")
     # The student line comes first and has a token, so the joined line's first
     # comma token is the key.
     return lines.select(token(split_tokens("value", ","), 1).alias("id"), F.col("value").alias("line"))

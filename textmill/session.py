@@ -3,8 +3,8 @@
 Intermediate results that must survive the loss of an executor, or that are
 read by more than one job, are written as Parquet under the cluster's
 checkpoint folder (``spark.checkpoint.dir``), a location every executor can
-reach.  A session without one gets a private folder, which is only suitable
-for a single machine.
+reach.  A session without one gets a private folder if it runs on a single
+machine; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -49,7 +49,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's checkpoint folder.
 
     It is read from ``spark.checkpoint.dir`` or the context's checkpoint
-    folder; only when neither is set does it create and register a private one.
+    folder; only when neither is set, and the session is local, does it create
+    and register a private one.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
@@ -57,6 +58,8 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="textmill-checkpoint-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set(CHECKPOINT_CONF, local)

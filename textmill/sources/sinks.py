@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
+import posixpath
 from collections.abc import Iterable, Sequence
-from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,11 +13,16 @@ class OutputOverlapsInput(ValueError):
     """Raised when an output folder equals or contains a file the job reads."""
 
 
-def _normalize(location: str) -> str:
-    parsed = urlparse(location)
-    if parsed.scheme in ("", "file"):
-        return "file://" + os.path.normpath(os.path.abspath(parsed.path))
-    return f"{parsed.scheme}://{parsed.netloc}{os.path.normpath(parsed.path)}"
+def _qualified(location: str, encoded: bool) -> str:
+    """``location`` with its file system named, special characters as they are, and no ``..`` left.
+
+    Spark lists input files as encoded URIs; a caller's path is taken literally.
+    """
+    spark = SparkSession.active()
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(location)) if encoded else jvm.org.apache.hadoop.fs.Path(location)
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{posixpath.normpath(uri.getPath())}"
 
 
 def check_output(output: str, inputs: Iterable[DataFrame | str]) -> None:
@@ -27,13 +31,20 @@ def check_output(output: str, inputs: Iterable[DataFrame | str]) -> None:
     Overwriting a folder deletes it first, so writing into a folder that holds
     the input would destroy the input before it is read.
     """
-    out = _normalize(output)
+    out = _qualified(output, encoded=False)
     for source in inputs:
-        files = [source] if isinstance(source, str) else source.inputFiles()
-        for f in files:
-            norm = _normalize(f)
-            if norm == out or norm.startswith(out.rstrip("/") + "/"):
-                raise OutputOverlapsInput(f"output folder {output} holds input {f}")
+        if isinstance(source, str):
+            held = {_qualified(source, encoded=False)}
+        else:
+            files = source.inputFiles()
+            folders = {f.rpartition("/")[0] for f in files}
+            # A file can only equal the output if its folder is the output's parent.
+            held = {_qualified(f, encoded=True) for f in folders}
+            if posixpath.dirname(out) in held:
+                held |= {_qualified(f, encoded=True) for f in files}
+        for found in held:
+            if found == out or found.startswith(out.rstrip("/") + "/"):
+                raise OutputOverlapsInput(f"output folder {output} holds input {found}")
 
 
 def render_fields(cols: Sequence[Column | str], sep: str = "\t") -> Column:
