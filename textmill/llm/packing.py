@@ -173,20 +173,24 @@ def _exact_fill(counts: np.ndarray, gap: int) -> list[int] | None:
     """One, two or three available lengths that sum to ``gap``, longest first."""
     if counts[gap]:
         return [gap]
+    available = np.flatnonzero(counts[:gap])
+    if not len(available) or gap > 3 * (top := int(available[-1])):
+        return None
 
-    def pair(total: int) -> list[int] | None:
-        if total < 2:
+    def pair(total: int, most: int) -> list[int] | None:
+        longer = np.arange(min(total - 1, most), (total - 1) // 2, -1)
+        if not len(longer):
             return None
-        longer = np.arange(total - 1, (total - 1) // 2, -1)
         fits = (counts[longer] > 0) & (counts[total - longer] > (longer * 2 == total))
         at = int(np.argmax(fits))
         return [int(longer[at]), total - int(longer[at])] if fits[at] else None
 
-    if found := pair(gap):
+    if found := pair(gap, top):
         return found
-    for first in np.flatnonzero(counts[: max(gap - 1, 0)])[::-1]:
+    # The longest of three is at least a third of their sum.
+    for first in available[np.searchsorted(available, -(-gap // 3)) :][::-1]:
         counts[first] -= 1
-        rest = pair(gap - int(first))
+        rest = pair(gap - int(first), int(first))
         counts[first] += 1
         if rest:
             return [int(first), *rest]
