@@ -125,7 +125,9 @@ def _list_edges(lists: DataFrame) -> DataFrame:
     together.
     """
     part = F.when(F.col("is_common"), F.pmod("signature", F.lit(_SLICES))).otherwise(0)
-    own = Window.partitionBy("shingle", part).orderBy("size_class", "signature")
+    # A column of its own, so that both windows use one shuffle.
+    lists = lists.withColumn("part", part)
+    own = Window.partitionBy("shingle", "part").orderBy("size_class", "signature")
     gap = F.col("size_class") - F.coalesce(F.lag("size_class").over(own), F.lit(-2)) > 1
     so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tied = lists.withColumn("start", F.when(gap, F.col("signature"))).withColumn("first", F.last("start", ignorenulls=True).over(so_far))
