@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from textmill.operators import joins, logs, numbers, ordering, words
+from textmill.operators import joins, logs, numbers, ordering, sketches, words
 from textmill.plans import corpus, frequencies, roster
 from textmill.plans import logs as log_plans
 from textmill.plans import numbers as number_plans
@@ -251,11 +252,44 @@ def test_sinks_refuse_to_overwrite_their_input(spark):
 
 def test_rendered_files_read_back_exactly(spark):
     values = ["first", "", "  spaced\ttab ", "cr\r", "last"]
-    df = lines_df(spark, values, "/docs/x y/é.txt").unionByName(lines_df(spark, ["only"], "/docs/b.txt"))
+    long = "/docs/" + "long/" * 60 + "b.txt"
+    df = lines_df(spark, values, "/docs/x y/é.txt").unionByName(lines_df(spark, ["only"], long))
     out = tempfile.mkdtemp(prefix="files-") + "/out"
-    corpus.render_files(df, out)
-    got = dict(bag(corpus.read_rendered_files(spark, out), "path", "content"))
-    assert got == {"/docs/x y/é.txt": "first\n\n  spaced\ttab \ncr\r\nlast\n", "/docs/b.txt": "only\n"}
+    corpus.render_files(df, out, out + "-names")
+    got = dict(bag(corpus.read_rendered_files(spark, out, out + "-names"), "path", "content"))
+    assert got == {"/docs/x y/é.txt": "first\n\n  spaced\ttab \ncr\r\nlast\n", long: "only\n"}
+    counts = dict(bag(corpus.count_words_in_files(spark, out), "word", "cnt"))
+    assert counts == {"first": 1, "spaced\ttab": 1, "cr": 1, "last": 1, "only": 1}
+
+
+def test_text_output_keeps_a_leading_byte_order_mark(spark):
+    out = tempfile.mkdtemp(prefix="marks-") + "/out"
+    corpus.write_word_count(lines_df(spark, ["\ufeffa \ufeffa"]), out)
+    assert bag(corpus.read_word_count(spark, out), "word", "cnt") == [("\ufeffa", 2)]
+
+
+def test_records_land_in_files_named_by_hour_and_level(spark):
+    lines = ["2025-03-14 10:00:00,000 INFO app.Loader: read 12", "2025-03-14 10:30:00,000 INFO app.Loader: done",
+             "2025-03-14 11:00:00,000 ../../up app.Loader: odd", f"Connection reset {'x' * 300} y"]
+    out = tempfile.mkdtemp(prefix="routes-") + "/out"
+    log_plans.write_route_layout(log_df(spark, lines), out)
+    held = "".join(p.read_text() for p in Path(out).glob("2025/03/14/10/INFO-r-*"))
+    assert sorted(held.splitlines()) == ["2025-03-14\t10:00:00,000\tINFO\tapp.Loader:\tread 12 ",
+                                         "2025-03-14\t10:30:00,000\tINFO\tapp.Loader:\tdone "]
+    assert {p.name.partition("-")[0] for p in Path(out).iterdir() if not p.name.startswith(".")} == {"2025", "UNNAMED"}
+    routes = sorted(r["route"] for r in log_plans.read_route_layout(spark, out).collect())
+    assert routes == ["2025/03/14/10/INFO"] * 2 + ["2025/03/14/11/../../up", f"Connection/re/{'x' * 300}"]
+    with pytest.raises(FileExistsError):
+        log_plans.write_route_layout(log_df(spark, lines), out)
+
+
+def test_integer_quantiles_are_exact_values_beyond_double_precision(spark):
+    keys = [2**60 + i for i in range(9)]
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint")
+    got = sketches.approx_integer_quantiles(df, "k", [1 / 3, 2 / 3]).collect()
+    assert [r["q"] for r in got] == [1 / 3, 2 / 3]
+    assert all(abs(keys.index(r["value"]) - 9 * r["q"]) <= 1 for r in got)
+    assert sketches.approx_integer_quantiles(df.limit(0), "k", [0.5]).collect() == []
 
 
 def test_bucketed_word_count_files_hold_words_in_position_order(spark):

@@ -1,8 +1,8 @@
 """Approximate aggregates with stated error bounds.
 
-Distinct counts use HyperLogLog sketches and quantiles use Greenwald-Khanna
-summaries; both merge partial results from every task, so no group is ever
-gathered in one place, and both are deterministic for a given input.
+Distinct counts use HyperLogLog sketches, quantiles Greenwald-Khanna summaries
+and quantiles of large integers KLL sketches; all merge partial results from
+every task, so no group is ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ DISTINCT_LG_K = 16
 # Accuracy of the quantile summaries: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
+# Size of the integer quantile sketches: a rank error of about 0.1%.
+INTEGER_QUANTILE_K = 4000
+
 
 def approx_distinct(df: DataFrame, col: str, by: Sequence[str] = (), name: str = "estimate") -> DataFrame:
     """Estimated number of distinct ``col`` values, optionally per group, as a double."""
@@ -46,6 +49,19 @@ def approx_quantiles(
     )
 
 
+def approx_integer_quantiles(df: DataFrame, col: str, quantiles: Sequence[float]) -> DataFrame:
+    """``q, value``: quantiles of a 64-bit integer column, each a value that occurs in it.
+
+    The sketch keeps whole integers, also those beyond 2^53, which a double
+    can't tell apart.  It samples at random, so two runs may differ within the
+    rank error.  Without values there are no rows.
+    """
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    sketch = df.agg(F.kll_sketch_agg_bigint(col, INTEGER_QUANTILE_K).alias("_sketch"))
+    values = F.when(F.kll_sketch_get_n_bigint("_sketch") > 0, F.kll_sketch_get_quantile_bigint("_sketch", qs))
+    return sketch.select(F.explode(F.arrays_zip(qs.alias("q"), values.alias("value"))).alias("_z")).select("_z.q", "_z.value")
+
+
 def heavy_hitters(counts: DataFrame, total: int, share: float, key: str = "word", cnt: str = "cnt") -> DataFrame:
     """Keys holding at least ``share`` of ``total``, from exact partially aggregated counts.
 

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.operators import ordering, sketches, words
+from textmill.operators.joins import broadcast_if_small
 from textmill.plans.sql_parts import WORDS
 from textmill.session import fresh_dir, materialize
-from textmill.sources.sinks import check_output, text_sink
+from textmill.sources.files import text_scan
+from textmill.sources.sinks import check_output, read_text_output, text_sink
 from textmill.sources.tables import read_lines
 
 WORD_COUNT_SQL = f"""
@@ -78,7 +80,7 @@ def write_word_count(lines: DataFrame, out_dir: str) -> None:
 
 def read_word_count(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read a word count text folder back into typed ``(word, cnt)`` rows."""
-    return parse_count_text(spark.read.text(out_dir, lineSep="\n"))
+    return parse_count_text(read_text_output(spark, out_dir))
 
 
 def write_distinct_words(lines: DataFrame, out_dir: str) -> None:
@@ -104,7 +106,7 @@ def distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct words of the corpus, written as text and returned as read back from it."""
     out = fresh_dir(spark, "distinct_words")
     write_distinct_words(read_lines(spark, tables_dir, "corpus_lines"), out)
-    return spark.read.text(out, lineSep="\n").select(F.col("value").alias("word"))
+    return read_text_output(spark, out).select(F.col("value").alias("word"))
 
 
 def word_count_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,29 +162,39 @@ def corpus_token_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.explode_tokens(read_lines(spark, tables_dir, "corpus_lines"), keep=("path", "offset"))
 
 
-def render_files(lines: DataFrame, out_dir: str) -> None:
+def render_files(lines: DataFrame, out_dir: str, names_dir: str) -> None:
     """Write one text file per ``path`` holding its lines in offset order, each ending in LF.
 
-    Rows are hash-partitioned by path, so each file is written by exactly one
-    task, and sorted by offset inside the task.  The files land in
-    ``path=<escaped path>`` folders that record the original path.
+    Rows are hash-partitioned by file, so each file is written by exactly one
+    task, and sorted by offset inside the task.  A path may be longer than a
+    folder name can be, so the files land in ``file=<hash of the path>``
+    folders, and ``names_dir`` becomes a Parquet table of ``file, path``.
     """
     check_output(out_dir, [lines])
-    ordered = lines.repartition("path").sortWithinPartitions("path", "offset")
-    ordered.select("value", "path").write.mode("overwrite").partitionBy("path").text(out_dir)
+    check_output(names_dir, [lines])
+    named = lines.withColumn("file", F.coalesce(F.sha2("path", 256), F.lit("unnamed")))
+    named.select("file", "path").distinct().write.mode("overwrite").parquet(names_dir)
+    ordered = named.repartition("file").sortWithinPartitions("file", "offset")
+    ordered.select("value", "file").write.mode("overwrite").partitionBy("file").text(out_dir)
 
 
-def read_rendered_files(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_rendered_files(spark: SparkSession, out_dir: str, names_dir: str) -> DataFrame:
     """Read files written by ``render_files`` back whole: ``(path, content)``."""
-    df = spark.read.schema("value string, path string").text(out_dir, wholetext=True)
-    return df.select("path", F.col("value").alias("content"))
+    files = spark.read.schema("value string, file string").text(out_dir, wholetext=True)
+    names = broadcast_if_small(spark.read.parquet(names_dir), ["file", "path"])
+    return files.join(names, "file").select("path", F.col("value").alias("content"))
 
 
 def whole_file_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render the corpus as one file per path, then read each file back whole."""
     out = fresh_dir(spark, "rendered_files")
-    render_files(read_lines(spark, tables_dir, "corpus_lines"), out)
-    return read_rendered_files(spark, out)
+    render_files(read_lines(spark, tables_dir, "corpus_lines"), out, out + "-names")
+    return read_rendered_files(spark, out, out + "-names")
+
+
+def count_words_in_files(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts of the text files in a folder: ``(word, cnt)``."""
+    return words.word_count(text_scan(spark, path))
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,8 +109,7 @@ def sort_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_sort_key_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts at the 1/3 and 2/3 quantiles: boundaries of three equally full ranges."""
     valid = valid_count_lines(read_lines(spark, tables_dir, "freq_lines"))
-    q = sketches.approx_quantiles(valid, "sort_key", [1 / 3, 2 / 3])
-    return q.select(F.col("q"), F.col("value").cast("bigint").alias("boundary"))
+    return sketches.approx_integer_quantiles(valid, "sort_key", [1 / 3, 2 / 3]).withColumnRenamed("value", "boundary")
 
 
 def two_token_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,11 +14,16 @@ from textmill.functions.values import utc_log_time
 from textmill.operators import logs, sketches
 from textmill.plans.sql_parts import LOG_TOKENS, TIMED_RECORDS, WORDS
 from textmill.session import fresh_dir, materialize
-from textmill.sources.sinks import check_output, partitioned_text_sink
+from textmill.sources.files import file_path
+from textmill.sources.sinks import check_output, partitioned_text_sink, routed_text_sink
 from textmill.sources.tables import read_table
 
 PARTITION_COLUMNS = ("date", "hour", "level")
 
+# Routes that can be file names everywhere: no empty or hidden parts, no ':' or '%'.
+USABLE_ROUTE = r"\A[^/%:\n._][^/%:\n]*(/[^/%:\n._][^/%:\n]*)*\z"
+UNNAMED_ROUTE = "UNNAMED"
+
 # Schema for reading the ETL output back: partition values stay strings, so
 # hour '09' is not turned into the number 9.
 LOG_OUTPUT_SCHEMA = "value string, date string, hour string, level string"
@@ -222,29 +227,39 @@ def log_file_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_route_layout(lines: DataFrame, out_dir: str) -> None:
-    """Replace ``out_dir`` with records grouped by their original route 'yyyy/MM/dd/HH/LEVEL'.
+    """Write records to files ``yyyy/MM/dd/HH/LEVEL-r-NNNNN`` in the new folder ``out_dir``.
 
-    Each route is one ``route=`` folder; Spark escapes the '/' inside the
-    route, so raw tokens can never climb out of the output folder.
+    The names are built from raw tokens.  Records whose tokens can't be file
+    names, such as '..' or very long ones, go to ``UNNAMED-r-NNNNN``.
     """
     fields = logs.log_fields(lines).filter(F.col("is_record") & ~F.col("short_time"))
-    records = logs.distinct_lines(
-        fields, ["date", "time", "level", "logger", "message", logs.log_route("date", "time", "level").alias("route")]
-    )
-    partitioned_text_sink(records, out_dir, logs.render_record(), ["route"], inputs=[lines])
+    records = logs.distinct_lines(fields, ["date", "time", "level", "logger", "message"])
+    route = logs.log_route("date", "time", "level")
+    usable = route.rlike(USABLE_ROUTE) & (F.octet_length(route) <= 80)
+    routed_text_sink(records, out_dir, logs.render_record(), F.when(usable, route).otherwise(UNNAMED_ROUTE), inputs=[lines])
+
+
+def read_route_layout(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(route, line)`` of the files that ``write_route_layout`` wrote."""
+    files = spark.read.option("recursiveFileLookup", "true").text(out_dir, lineSep="\n")
+    name = F.substring_index(file_path(), f"/{out_dir.rstrip('/').rpartition('/')[2]}/", -1)
+    route = F.regexp_replace(name, "-r-[0-9]+$", "")
+    tokens = F.split("value", "\t", 4)
+    from_line = logs.log_route(tokens[0], tokens[1], tokens[2])
+    return files.select(F.when(route == UNNAMED_ROUTE, from_line).otherwise(route).alias("route"), F.col("value").alias("line"))
 
 
 def log_etl_route_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write records by original route and return ``(route, line)`` as read back from the folder."""
     out = fresh_dir(spark, "route_layout")
     write_route_layout(read_log_lines(spark, tables_dir), out)
-    return spark.read.schema("value string, route string").text(out, lineSep="\n").select("route", F.col("value").alias("line"))
+    return read_route_layout(spark, out)
 
 
 def log_message_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per level and message word: occurrences over distinct records."""
-    records = logs.log_records(read_log_lines(spark, tables_dir))
-    tokens = records.select("level", F.explode(split_tokens("message", " ")).alias("word"))
+    fields = logs.log_fields(read_log_lines(spark, tables_dir)).filter(F.col("is_record") & ~F.col("short_time"))
+    tokens = logs.distinct_lines(fields, ["level", "message"]).select("level", F.explode(split_tokens("message", " ")).alias("word"))
     return tokens.groupBy("level", "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import posixpath
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Keeps files of text lines small enough to be read whole.
+LINES_PER_FILE = 500_000
+
 
 class OutputOverlapsInput(ValueError):
     """Raised when an output folder equals or contains a file the job reads."""
@@ -66,7 +71,51 @@ def text_sink(
     """
     check_output(path, [df, *inputs])
     fields = list(cols) if cols is not None else list(df.columns)
-    df.select(render_fields(fields, sep).alias("value")).write.mode("overwrite").text(path)
+    lines = df.select(render_fields(fields, sep).alias("value"))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", LINES_PER_FILE).text(path)
+
+
+def read_text_output(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that ``text_sink`` wrote, exactly: ``value``.
+
+    Readers of single lines drop a U+FEFF at the start of a file, which may
+    belong to the first value.  So files are read whole, each by one task; the
+    sink limits their lines.
+    """
+    pieces = F.split("value", "\n", -1)
+    written = F.slice(pieces, F.lit(1), F.size(pieces) - 1)
+    return spark.read.text(path, wholetext=True).select(F.explode(written).alias("value"))
+
+
+def routed_text_sink(df: DataFrame, path: str, line: Column, route: Column, inputs: Iterable[DataFrame | str] = ()) -> None:
+    """Write text lines to files named by ``route``: those of 'a/b/C' go to ``path/a/b/C-r-00000`` and so on.
+
+    ``path`` must not exist yet.  Spark writes a folder for every route; its
+    files are then renamed, which moves no data.  Routes must be usable as
+    relative file names of at most 80 bytes.
+    """
+    check_output(path, [df, *inputs])
+    spark = df.sparkSession
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path(path)):
+        raise FileExistsError(f"output folder {path} exists")
+    staging = f"{path}/_routes"
+    partitioned_text_sink(df.select(line.alias("line"), route.alias("route")), staging, "line", ["route"])
+    numbers: Counter[str] = Counter()
+    files = fs.listFiles(hadoop_path(staging), True)
+    while files.hasNext():
+        source = files.next().getPath()
+        key, _, escaped = source.getParent().getName().partition("=")
+        if key != "route":
+            continue
+        name = unquote(escaped)
+        target = hadoop_path(f"{path}/{name}-r-{numbers[name]:05d}")
+        numbers[name] += 1
+        fs.mkdirs(target.getParent())
+        if not fs.rename(source, target):
+            raise OSError(f"could not rename {source} to {target}")
+    fs.delete(hadoop_path(staging), True)
 
 
 def partitioned_text_sink(
