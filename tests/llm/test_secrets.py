@@ -53,7 +53,7 @@ def test_ownership_separates_examples_from_live_values(spark):
     example = "password=hunter2hunter2"
     rows = [(i, f"see {example}", f"owner{i % 7}") for i in range(40)]
     rows += [(100, f"here {OWN} and password=mine-alone", "me"), (101, f"again {OWN}", "me"), (102, None, None)]
-    rows += [(200 + i, "shared " + "Ab1" * 10, f"owner{i}") for i in range(2)]
+    rows += [(200 + i, "shared " + "Ab1" * 10, f"owner{i}") for i in range(5)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
     found = {r.doc_id: r for r in secrets.find_secrets(docs).collect()}
     assert found[0].live_spans == [] and len(found[0].spans) == 1
@@ -62,6 +62,14 @@ def test_ownership_separates_examples_from_live_values(spark):
     assert found[200].spans == [] and found[102].spans == []
 
 
+def test_copied_documents_keep_their_opaque_tokens(spark):
+    rows = [(i, f"here {OWN}", f"owner{i}") for i in range(4)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert len(found) == 4
+    for r in found:
+        assert [s.value for s in r.spans] == [s.value for s in r.live_spans] == [OWN]
+
+
 def test_redaction_replaces_live_values_only(spark):
     rows = [(i, "say token=example-value é", f"owner{i}") for i in range(6)]
     rows += [(10, "é🙂 secret: because, as because", "me"), (11, "token='" + "0123456789abcdef" * 2 + "' end", "me"), (12, None, "me"), (13, "clean", None)]

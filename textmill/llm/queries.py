@@ -100,7 +100,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document, and how many of them look live.
 
     The counts and ``base_sha256`` cover the fixed patterns; ``spans`` adds
-    opaque tokens that a single source has.
+    opaque tokens that are no copied examples.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     found = secrets.find_secrets(docs)

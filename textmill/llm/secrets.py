@@ -4,7 +4,8 @@ Patterns find candidates.  A credential of someone's own turns up with one
 owner; an example from a manual turns up with many.  So every candidate's hash
 is counted over the whole corpus by distinct repositories and owners.  Long
 mixed strings that no pattern for credentials covers are reported only where
-that count says they belong to a single owner.
+that count says they are no copied example.  Texts are often copied as a whole,
+so a second owner alone makes no example.
 
 Everything runs as DataFrame expressions.
 """
@@ -101,7 +102,7 @@ def find_secrets(
     """Add ``base_spans``, ``spans`` and ``live_spans`` to every row of ``docs``.
 
     ``base_spans`` follows from the text alone.  ``spans`` adds opaque tokens
-    that a single owner has.  ``live_spans`` are those of ``spans`` whose
+    that fewer than ``example_owners`` owners have.  ``live_spans`` are those of ``spans`` whose
     credential fewer than ``example_owners`` owners have.  Owners and
     repositories that are null count as one more owner and repository.  Null
     and empty texts hold nothing; repeated rows are kept.  ``docs`` must not
@@ -131,8 +132,8 @@ def find_secrets(
     counts = F.col("span.kind") != token
     live = F.col("owners") < example_owners
     by_row = judged.groupBy(row).agg(
-        F.collect_list(F.when(counts | (F.col("owners") == 1), F.col("span"))).alias("spans"),
-        F.collect_list(F.when((counts & live) | (F.col("owners") == 1), F.col("span"))).alias("live_spans"),
+        F.collect_list(F.when(counts | live, F.col("span"))).alias("spans"),
+        F.collect_list(F.when(live, F.col("span"))).alias("live_spans"),
     )
     joined = found.join(_broadcast_if_small(by_row), row, "left")
     return joined.select(
