@@ -70,6 +70,15 @@ def test_copied_documents_keep_their_opaque_tokens(spark):
         assert [s.value for s in r.spans] == [s.value for s in r.live_spans] == [OWN]
 
 
+def test_values_in_very_many_texts_of_one_owner_are_examples(spark):
+    rows = [(i, f"page {i} has password=sample-value", "big") for i in range(1000)]
+    rows += [(2000 + i, "a copied page has password=mine-alone", "big") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    for r in secrets.find_secrets(docs).collect():
+        assert [(s.value, s.owners, s.repositories) for s in r.spans] == [("sample-value" if r.doc_id < 2000 else "mine-alone", 1, 1000)]
+        assert len(r.live_spans) == (r.doc_id >= 2000)
+
+
 def test_redaction_replaces_live_values_only(spark):
     rows = [(i, "say token=example-value é", f"owner{i}") for i in range(6)]
     rows += [(10, "é🙂 secret: because, as because", "me"), (11, "token='" + "0123456789abcdef" * 2 + "' end", "me"), (12, None, "me"), (13, "clean", None)]

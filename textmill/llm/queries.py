@@ -100,7 +100,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document, and how many of them look live.
 
     The counts and ``base_sha256`` cover the fixed patterns; ``spans`` adds
-    opaque tokens that are no copied examples.
+    opaque tokens that are no copied examples, and ``span_counts`` has the
+    numbers of sources and documents with each span's credential.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     found = secrets.find_secrets(docs)
@@ -110,6 +111,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(secrets.render_spans(F.col("base_spans")), 256).alias("base_sha256"),
         secrets.render_spans(F.col("spans")).alias("spans"),
         F.size("live_spans").alias("n_live"),
+        secrets.render_counts(F.col("spans")).alias("span_counts"),
     )
 
 

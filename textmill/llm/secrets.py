@@ -1,8 +1,9 @@
 """Find credentials in texts and tell live-looking ones from copied examples.
 
 Patterns find candidates.  A credential of someone's own turns up with one
-owner; an example from a manual turns up with many.  So every candidate's hash
-is counted over the whole corpus by distinct repositories and owners.  Long
+owner; an example from a manual turns up with many, or in very many repositories
+of a few large ones.  So every candidate's hash is counted over the whole corpus
+by distinct owners and repositories, and either count can make it an example.  Long
 mixed strings that no pattern for credentials covers are reported only where
 that count says they are no copied example.  Texts are often copied as a whole,
 so a second owner alone makes no example.
@@ -32,6 +33,8 @@ KINDS = {
 BASE_KINDS = ("assign", "access", "hex")
 # A value found with at least so many owners is a copied example.
 EXAMPLE_OWNERS = 5
+# So is one in so many repositories and different texts, whoever owns them.
+EXAMPLE_REPOSITORIES = 1000
 _CHUNK = 256
 
 
@@ -97,13 +100,17 @@ def find_secrets(
     owner_col: str = "source",
     repository_col: str = "doc_id",
     example_owners: int = EXAMPLE_OWNERS,
+    example_repositories: int = EXAMPLE_REPOSITORIES,
     keep_text: bool = False,
 ) -> DataFrame:
     """Add ``base_spans``, ``spans`` and ``live_spans`` to every row of ``docs``.
 
-    ``base_spans`` follows from the text alone.  ``spans`` adds opaque tokens
-    that fewer than ``example_owners`` owners have.  ``live_spans`` are those of ``spans`` whose
-    credential fewer than ``example_owners`` owners have.  Owners and
+    ``base_spans`` follows from the text alone.  A credential is a copied
+    example if ``example_owners`` owners have it, or if it is in
+    ``example_repositories`` repositories and as many different texts; copies
+    of one text alone don't make it one.  ``spans`` adds opaque tokens that are
+    no examples, and ``live_spans`` are those of ``spans`` that are none.  Both
+    give the credential's ``owners`` and ``repositories``.  Owners and
     repositories that are null count as one more owner and repository.  Null
     and empty texts hold nothing; repeated rows are kept.  ``docs`` must not
     have columns of the three names.  The text column is only returned with
@@ -113,41 +120,43 @@ def find_secrets(
     row = free_name(docs, "_row")
     base = F.concat(*[_spans(text, kind) for kind in BASE_KINDS])
     kept = [c for c in docs.columns if keep_text or c != text_col]
-    owner, repository = (F.coalesce(F.xxhash64(F.col(c)), F.lit(0)).alias(n) for c, n in ((owner_col, "_owner"), (repository_col, "_repository")))
-    found = docs.select(*kept, F.monotonically_increasing_id().alias(row), owner, repository, base.alias("_base"), _spans(text, "token").alias("_tokens"))
+    # What a credential is counted by: each distinct value of these counts once.
+    counted = {"owners": F.col(owner_col), "repositories": F.col(repository_col), "texts": text}
+    holders = F.array(*[F.coalesce(F.xxhash64(c), F.lit(0)) for c in counted.values()]).alias("_holders")
+    found = docs.select(*kept, F.monotonically_increasing_id().alias(row), holders, base.alias("_base"), _spans(text, "token").alias("_tokens"))
     # An opaque token inside another credential is no find of its own.
     alone = F.filter("_tokens", lambda t: ~F.exists("_base", lambda b: (b["start"] <= t["start"]) & (t["end"] <= b["end"])))
     found = found.withColumn("_all", F.concat("_base", alone))
     # Written once, so the row numbers stay the same for both uses below.
     found = materialize(found, "secret-candidates")
 
-    single = found.filter(F.size("_all") > 0).select(row, "_owner", "_repository", F.explode("_all").alias("span"))
+    single = found.filter(F.size("_all") > 0).select(row, "_holders", F.explode("_all").alias("span"))
     single = single.withColumn("hash", F.xxhash64("span.value"))
-    owners = (
-        single.select("hash", "_owner", "_repository").distinct().groupBy("hash", "_owner").agg(F.count(F.lit(1)).alias("own"))
-        .groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("own").alias("repositories"))
-    )
-    judged = single.join(owners, "hash")
-    token = list(KINDS).index("token")
-    counts = F.col("span.kind") != token
-    live = F.col("owners") < example_owners
+    holders = single.select("hash", F.posexplode("_holders").alias("sort", "holder")).distinct()
+    counts = holders.groupBy("hash").agg(*[F.count_if(F.col("sort") == i).alias(name) for i, name in enumerate(counted)])
+    judged = single.join(counts, "hash")
+    fixed = F.col("span.kind") != list(KINDS).index("token")
+    widespread = F.least("repositories", "texts") >= example_repositories
+    live = (F.col("owners") < example_owners) & ~widespread
+    span = F.struct("span.*", "owners", "repositories")
     by_row = judged.groupBy(row).agg(
-        F.collect_list(F.when(counts | live, F.col("span"))).alias("spans"),
-        F.collect_list(F.when(live, F.col("span"))).alias("live_spans"),
+        F.collect_list(F.when(fixed | live, span)).alias("spans"),
+        F.collect_list(F.when(live, span)).alias("live_spans"),
     )
     joined = found.join(_broadcast_if_small(by_row), row, "left")
-    return joined.select(
-        *kept,
-        F.col("_base").alias("base_spans"),
-        F.coalesce("spans", F.col("_base")).alias("spans"),
-        F.coalesce("live_spans", F.slice("_base", 1, 0)).alias("live_spans"),
-    )
+    none = F.array().cast(by_row.schema["spans"].dataType)
+    return joined.select(*kept, F.col("_base").alias("base_spans"), *[F.coalesce(c, none).alias(c) for c in ("spans", "live_spans")])
+
+
+def render_counts(spans: Column) -> Column:
+    """Each span's ``owners:repositories``, in the order of ``render_spans``."""
+    return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["owners"], s["repositories"])), ",")
 
 
 def _broadcast_if_small(by_row: DataFrame, most: int = 32 << 20) -> DataFrame:
     """Mark the finds for broadcast if they are measured to fit, so that texts needn't be shuffled."""
     stored = materialize(by_row, "secret-finds")
-    values = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + F.octet_length(s["value"]) + 64)
+    values = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + F.octet_length(s["value"]) + 80)
     return F.broadcast(stored) if (stored.agg(F.sum(2 * values + 64)).first()[0] or 0) <= most else stored
 
 
