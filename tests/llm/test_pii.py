@@ -66,6 +66,19 @@ def test_field_adds_unclear_mentions_of_clear_ones(spark, documents):
     assert all(not found[i].added for i in [*range(200), *range(300, 600)])
 
 
+def test_a_clear_mention_speaks_for_all_others(documents):
+    number = lambda i: f"+49 ({300 + i}) 555{1000 + i}"
+    rows = [f"call {number(i)} today or {number(i)}" for i in range(200)]
+    # Most bare numbers of this length are none for phones.
+    rows += [f"order {4000000 + i} was sent" for i in range(1600)] + [f"order {4000000 + i} was sent, order {4000000 + i} came" for i in range(100)]
+    model = pii.train(documents(list(enumerate(rows))))
+    for times in (1, 2, 12, 3000):
+        later = "or at 5551234 again " * times
+        added = model.find("call +49 (355) 5551234 now. " + later)[1]
+        assert len(added) == times and {kind for _, kind, _ in added} == {3}
+        assert model.find(later)[1] == []
+
+
 def test_no_documents(documents):
     docs = documents([])
     assert docs.select(pii.personal_data(pii.train(docs))).count() == 0

@@ -3,10 +3,11 @@
 Fixed patterns find what is written in full.  What they miss is often a
 second, shorter or sloppier mention of the same thing.  A skip-chain
 conditional random field adds those: tokens with digits or an ``@`` are its
-nodes, neighbours are linked, and so are repeated or similar tokens anywhere in
-a document, so that a clear mention speaks for an unclear one.  Loopy message
-passing then finds each token's likeliest kind.  Tokens without digits or ``@``
-are never personal data here, so they need no node.
+nodes and neighbours are linked.  Repeated or similar tokens anywhere in a
+document are all linked to one shared node, which takes its kind from the clear
+mentions among them, so that these speak for every unclear one, however many lie
+between.  Loopy message passing then finds each token's likeliest kind.  Tokens
+without digits or ``@`` are never personal data here, so they need no node.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ EDGES = "\"'.,;:!?|<>[]{}*#$%&"
 SHAPES = 1 << 16
 # Below this probability a token stays outside.
 CERTAIN = 0.9
+# Messages have settled when none changes by more.
+SETTLED = 1e-4
 
 Span = tuple[int, int, int]
 
@@ -90,17 +93,17 @@ def _shape(token: str) -> int:
 
 @dataclass
 class _Graph:
-    """A document's suspect tokens: places, forms, and links to neighbours and to similar tokens."""
+    """A document's suspect tokens: places, forms, links to neighbours, and a number that similar tokens share."""
 
     bounds: list[tuple[int, int]]
     shapes: np.ndarray
     chain: np.ndarray
-    skips: np.ndarray
+    things: np.ndarray
 
     @classmethod
     def of(cls, text: str) -> _Graph:
-        bounds, shapes, chain, skips = [], [], [], []
-        latest: dict[str, int] = {}
+        bounds, shapes, chain, things = [], [], [], []
+        numbers: dict[str, int] = {}
         words_ago = 2
         for m in TOKEN.finditer(text):
             word = m[0]
@@ -116,11 +119,15 @@ class _Graph:
             words_ago = 0
             digits = re.sub(r"[^0-9]", "", bare)
             key = digits if len(digits) >= 6 and "@" not in bare else bare.lower()
-            if key in latest:
-                skips.append((latest[key], node))
-            latest[key] = node
-        pairs = lambda edges: np.array(edges, dtype=np.int64).reshape(-1, 2)
-        return cls(bounds, np.array(shapes, dtype=np.int64), pairs(chain), pairs(skips))
+            things.append(numbers.setdefault(key, len(numbers)))
+        whole = lambda values: np.array(values, dtype=np.int64)
+        return cls(bounds, whole(shapes), whole(chain).reshape(-1, 2), whole(things))
+
+    def repeats(self) -> np.ndarray:
+        """Pairs of each repeated token and its next mention."""
+        order = np.argsort(self.things, kind="stable")
+        same = self.things[order[:-1]] == self.things[order[1:]]
+        return np.stack([order[:-1][same], order[1:][same]], axis=1)
 
     def labels(self, spans: list[Span]) -> np.ndarray:
         """For every token the kind (from 1) of a span that overlaps it, else 0."""
@@ -134,36 +141,55 @@ class _Graph:
 
 @dataclass(frozen=True)
 class PersonalDataModel:
-    """Log-potentials: by token form, between neighbours, and between similar tokens."""
+    """Log-potentials: by token form, between neighbours, between similar tokens, and of what these share."""
 
     forms: np.ndarray
     chain: np.ndarray
     skips: np.ndarray
+    shared: np.ndarray
 
-    def beliefs(self, graph: _Graph, known: np.ndarray, rounds: int = 10) -> np.ndarray:
+    def beliefs(self, graph: _Graph, known: np.ndarray) -> np.ndarray:
         """Probability of every kind for every token, by loopy message passing.
 
-        Tokens in ``known`` spans keep their kind.
+        Tokens in ``known`` spans keep their kind, and a shared node has one of
+        the kinds of its known tokens, if there are any.
         """
         own = self.forms[graph.shapes].copy()
         sure = np.flatnonzero(known)
-        own[sure] = -30.0
+        own[sure] = -np.inf
         own[sure, known[sure]] = 0.0
-        links = np.concatenate([graph.chain, graph.skips])
+        tokens = len(own)
+        mentions = np.bincount(graph.things)
+        repeated = np.flatnonzero(mentions[graph.things] > 1)
+        nodes = np.cumsum(mentions > 1) - 1
+        shared = np.repeat(self.shared[None], np.count_nonzero(mentions > 1), axis=0)
+        clear = repeated[known[repeated] > 0]
+        shared[nodes[graph.things[clear]]] = -np.inf
+        shared[nodes[graph.things[clear]], known[clear]] = 0.0
+        own = np.concatenate([own, shared])
+        skips = np.stack([tokens + nodes[graph.things[repeated]], repeated], axis=1)
+        links = np.concatenate([graph.chain, skips])
         sources, targets = np.concatenate([links, links[:, ::-1]]).T
-        n, m = len(graph.chain), len(graph.skips)
+        n, m = len(graph.chain), len(skips)
         parts = [np.repeat(p[None], k, axis=0) for p, k in ((self.chain, n), (self.skips, m), (self.chain.T, n), (self.skips.T, m))]
         potentials = np.concatenate(parts)
         back = np.roll(np.arange(len(sources)), len(links))
         messages = np.zeros((len(sources), own.shape[1]))
         total = own
-        for _ in range(rounds if len(links) else 0):
+        # Messages that keep swinging are damped more and more, so that they settle too.
+        change, rounds = float(len(links)), 0
+        while change > SETTLED:
+            step = 0.5 ** (1 + rounds // 100)
+            rounds += 1
             sent = (total[sources] - messages[back])[:, :, None] + potentials
             most = sent.max(axis=1, keepdims=True)
             new = np.log(np.exp(sent - most).sum(axis=1)) + most[:, 0]
-            messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
+            moves = step * (new - new.max(axis=1, keepdims=True) - messages)
+            messages = messages + moves
+            change = np.abs(moves).max()
             total = own.copy()
             np.add.at(total, targets, messages)
+        total = total[:tokens]
         chance = np.exp(total - total.max(axis=1, keepdims=True))
         return chance / chance.sum(axis=1, keepdims=True)
 
@@ -206,7 +232,7 @@ def train(docs: DataFrame, text_col: str = "text", smoothing: float = 1.0) -> Pe
                 graph = _Graph.of(text)
                 kinds = graph.labels(pattern_spans(text))
                 seen.update((0, int(s), int(k)) for s, k in zip(graph.shapes, kinds))
-                for sort, links in ((1, graph.chain), (2, graph.skips)):
+                for sort, links in ((1, graph.chain), (2, graph.repeats())):
                     seen.update((sort, int(kinds[a]), int(kinds[b])) for a, b in links)
         columns = list(zip(*((*key, n) for key, n in seen.items()))) or [()] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["sort", "a", "b", "n"])
@@ -221,12 +247,13 @@ def train(docs: DataFrame, text_col: str = "text", smoothing: float = 1.0) -> Pe
     forms = tables[0] + smoothing * np.eye(1, size)
     forms = np.log((forms + 0.01) / (forms + 0.01).sum(axis=1, keepdims=True))
 
-    def affinity(pairs: np.ndarray) -> np.ndarray:
+    def affinity(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         joint = pairs + smoothing * (0.1 + np.eye(size))
         joint /= joint.sum()
-        return np.log(joint / np.outer(joint.sum(axis=1), joint.sum(axis=0)))
+        first = joint.sum(axis=1)
+        return np.log(joint / np.outer(first, joint.sum(axis=0))), np.log(first)
 
-    return PersonalDataModel(forms, affinity(tables[1]), affinity(tables[2]))
+    return PersonalDataModel(forms, affinity(tables[1])[0], *affinity(tables[2]))
 
 
 def personal_data(model: PersonalDataModel, text: Column | str = "text") -> Column:
