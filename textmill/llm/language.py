@@ -102,6 +102,16 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", smoot
     return LanguageModel(languages, table / table.sum(axis=0, keepdims=True))
 
 
+def has_letters(text: Column | str = "text") -> Column:
+    """Whether a text has any letter to tell its language by.  A null text has none."""
+
+    @F.arrow_udf("boolean")
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array([len(letter_stream(t.as_py() or "")[0]) > 0 for t in texts], pa.bool_())
+
+    return search(text)
+
+
 def identify(model: LanguageModel, text: Column | str = "text") -> Column:
     """A struct of ``lang_pred``, its ``score``, and all ``languages`` with their ``shares``."""
 
