@@ -10,8 +10,8 @@ a threshold.  The result is each text's class: all that links connect.
 * Sets that share index lists, directly or through others, form a group.  Large
   groups are cut into blocks by set size, and pairs of blocks whose sizes rule
   out a link are skipped.
-* In a pair of blocks a set takes over the links of the sets it is linked to:
-  once all are in one class, nothing is left to compare.  A block reports a tree
+* In a pair of blocks each set's overlaps with all others are counted, until all
+  sets are in one class and nothing is left to compare.  A block reports a tree
   of links, never all pairs.
 """
 
