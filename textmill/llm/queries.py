@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm import contamination, language, near_duplicates, neighbours, packing, pii, quality, secrets, sharding, toxicity
+from textmill.llm import (
+    collocations, contamination, language, licenses, near_duplicates, neighbours, packing, pii, quality, secrets, sharding, toxicity, whitening,
+)
 from textmill.llm.text import fold
 from textmill.sources.tables import read_table
 
@@ -127,3 +129,47 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of every document among those that share four fifths of their 5-word shingles."""
     return near_duplicates.near_duplicate_classes(_texts(spark, tables_dir))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names.
+
+    ``n_base``, the first and last word and ``base_labels`` cover the fixed
+    phrases; ``labels`` has all licences, and ``score`` tells how sure the surest is.
+    """
+    found = licenses.find_licenses(_texts(spark, tables_dir))
+    fixed = F.filter("licenses", lambda d: d["fixed"])
+    label = lambda detections: F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+    starts = F.transform(fixed, lambda d: d["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(fixed).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        label(fixed).alias("base_labels"),
+        label(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda d: d["confidence"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened components of every usable embedding."""
+    points = whitening.grid_points(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    model = whitening.fit(points, components=4)
+    schema = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], schema)
+    placed = points.select("vec_id", whitening.whiten(model, F.col("point")).alias("found"))
+    single = placed.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("at", "whitened"))
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    return single.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("bigint").alias("n"), "deviation", "whitened",
+        explained[F.col("at")].alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest word combinations of every language."""
+    docs = read_table(spark, tables_dir, "documents").select("text", "lang")
+    return collocations.strongest_phrases(docs, per_language=2000)
