@@ -30,11 +30,10 @@ from textmill.operators.ordering import number_rows
 from textmill.operators.words import top_k_per_group
 from textmill.session import materialize
 
-MAX_WORDS = 4
 # Words that one task counts at a time.
-CHUNK_WORDS = 4_000_000
+CHUNK_WORDS = 1_000_000
 # Phrases that one task merges, about, and the least number of merging tasks.
-MERGED_PHRASES = 4_000_000
+MERGED_PHRASES = 2_000_000
 MERGING_TASKS = 32
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ\t", "abcdefghijklmnopqrstuvwxyz "
