@@ -9,6 +9,10 @@ from collections import Counter
 def normalize(value):
     if isinstance(value, float):
         return round(value, 6)
+    if isinstance(value, dict):
+        value = tuple(value.values())
+    if isinstance(value, (list, tuple)):
+        return tuple(normalize(v) for v in value)
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return value

@@ -7,14 +7,14 @@ a fresh folder in the session's work area and return the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.operators import ordering, sketches, words
 from textmill.operators.joins import broadcast_if_small
 from textmill.plans.sql_parts import WORDS
 from textmill.session import fresh_dir, materialize
-from textmill.sources.files import text_scan
+from textmill.sources.files import positioned_lines, text_scan
 from textmill.sources.sinks import check_output, read_text_output, text_sink
 from textmill.sources.tables import read_lines
 
@@ -61,6 +61,16 @@ WHOLE_FILE_READ_SQL = """
 SELECT path, string_agg(value || chr(10), '' ORDER BY "offset") AS content FROM corpus_lines GROUP BY path
 """
 
+INVERTED_INDEX_SQL = f"""
+SELECT word, count(*) AS files, list({{'path': path, 'cnt': cnt}} ORDER BY path) AS postings
+FROM ({WORD_COUNT_PER_FILE_SQL}) GROUP BY word
+"""
+
+CORPUS_LINE_DEDUP_REPORT_SQL = """
+SELECT * FROM (SELECT path, "offset", value, min("offset") OVER (PARTITION BY path, value) AS first_offset FROM corpus_lines)
+WHERE "offset" > first_offset
+"""
+
 
 def parse_count_text(lines: DataFrame) -> DataFrame:
     """Parse 'word<TAB>cnt' lines back into ``(word, cnt)``, splitting at the last tab.
@@ -185,6 +195,13 @@ def read_rendered_files(spark: SparkSession, out_dir: str, names_dir: str) -> Da
     return files.join(names, "file").select("path", F.col("value").alias("content"))
 
 
+def read_rendered_lines(spark: SparkSession, out_dir: str, names_dir: str) -> DataFrame:
+    """Read files written by ``render_files`` line by line: ``(path, offset, value)``, the offset in bytes."""
+    lines = positioned_lines(spark, out_dir, "value string, file string").drop("path")
+    names = broadcast_if_small(spark.read.parquet(names_dir), ["file", "path"])
+    return lines.join(names, "file").select("path", "offset", "value")
+
+
 def whole_file_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render the corpus as one file per path, then read each file back whole."""
     out = fresh_dir(spark, "rendered_files")
@@ -208,3 +225,36 @@ def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.001)
     lines = read_lines(spark, tables_dir, "corpus_lines")
     total = lines.agg(words.total_tokens(lines).alias("n")).first()["n"] or 0
     return sketches.heavy_hitters(words.word_count(lines), total, share)
+
+
+def write_inverted_index(lines: DataFrame, out_dir: str) -> None:
+    """Replace ``out_dir`` with a Parquet table of ``word, files, postings``.
+
+    ``postings`` lists the files that hold the word, by path, with the word's
+    occurrences in each.  Words are counted per file before they are gathered,
+    so a word's row grows with the files and not with its occurrences.
+    """
+    check_output(out_dir, [lines])
+    postings = F.sort_array(F.collect_list(F.struct("path", "cnt")))
+    counts = words.word_count_per_file(lines)
+    counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"), postings.alias("postings")).write.mode("overwrite").parquet(out_dir)
+
+
+def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The search index of the corpus: for every word the files that hold it, and how often."""
+    out = fresh_dir(spark, "inverted_index")
+    write_inverted_index(read_lines(spark, tables_dir, "corpus_lines"), out)
+    return spark.read.parquet(out)
+
+
+def corpus_line_dedup_report(spark: SparkSession, tables_dir: str, slice_bytes: int = 1 << 22) -> DataFrame:
+    """Lines that repeat an earlier line of their file, with the offset of the first one.
+
+    A value may fill most of a huge file, so its lines are looked up slice by
+    slice of the file.
+    """
+    lines = read_lines(spark, tables_dir, "corpus_lines").withColumn("slice", F.floor(F.col("offset") / slice_bytes))
+    slices = lines.groupBy("path", "value", "slice").agg(F.min("offset").alias("low"))
+    firsts = slices.select("path", "value", "slice", F.min("low").over(Window.partitionBy("path", "value")).alias("first_offset"))
+    repeats = lines.join(firsts, ["path", "value", "slice"]).filter(F.col("offset") > F.col("first_offset"))
+    return repeats.select("path", "offset", "value", "first_offset")

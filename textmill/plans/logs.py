@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.tokens import split_tokens, words
 from textmill.functions.values import utc_log_time
-from textmill.operators import logs, sketches
+from textmill.operators import events, logs, sketches
 from textmill.plans.sql_parts import LOG_TOKENS, TIMED_RECORDS, WORDS
 from textmill.session import fresh_dir, materialize
 from textmill.sources.files import file_path
@@ -124,6 +124,49 @@ SELECT date_trunc('hour', event_time) AS window_start, count(*) AS records,
 FROM timed WHERE event_time IS NOT NULL GROUP BY 1
 """
 
+LOG_EVENT_ASSEMBLY_SQL = f"""
+WITH {TIMED_RECORDS},
+starts AS (SELECT path, "offset", event_time, tk[3] AS level, tk[4] AS logger FROM timed WHERE event_time IS NOT NULL),
+marked AS (
+  SELECT l.path, l."offset", l.value, max(s."offset") OVER (PARTITION BY l.path ORDER BY l."offset") AS event
+  FROM log_distinct l LEFT JOIN starts s USING (path, "offset")
+)
+SELECT path, s."offset", event_time AS logged_at, level, logger, count(*) - 1 AS extra_lines,
+       string_agg(value, chr(10) ORDER BY m."offset") AS text
+FROM marked m JOIN starts s USING (path) WHERE m.event = s."offset" GROUP BY ALL
+"""
+
+LOG_MESSAGE_PATTERNS_SQL = f"""
+WITH {LOG_TOKENS}
+SELECT tk[3] AS level, tk[4] AS logger, regexp_replace(array_to_string(tk[5:], ' '), '[0-9]+', '#', 'g') AS pattern,
+       count(*) AS records, count(DISTINCT host) AS hosts
+FROM log_records GROUP BY ALL
+"""
+
+LOG_LEVEL_TRANSITIONS_SQL = f"""
+WITH {TIMED_RECORDS},
+host_records AS (SELECT host, event_time AS t, upper(tk[3]) AS level FROM timed WHERE event_time IS NOT NULL AND host IS NOT NULL)
+SELECT host, count(*) AS warn_records, count(*) FILTER (WHERE EXISTS (
+  SELECT 1 FROM host_records e WHERE e.host = w.host AND e.level = 'ERROR' AND e.t > w.t AND e.t <= w.t + INTERVAL 60 SECOND
+)) AS escalated
+FROM host_records w WHERE level = 'WARN' GROUP BY host
+"""
+
+LOG_ERROR_INCIDENTS_SQL = f"""
+WITH {TIMED_RECORDS},
+errors AS (
+  SELECT host, event_time AS t, tk[4] AS logger, lag(event_time) OVER (PARTITION BY host ORDER BY event_time) AS before
+  FROM timed WHERE event_time IS NOT NULL AND host IS NOT NULL AND upper(tk[3]) IN ('ERROR', 'FATAL')
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE before IS NULL OR t > before + INTERVAL 600 SECOND)
+    OVER (PARTITION BY host ORDER BY t ROWS UNBOUNDED PRECEDING) AS incident
+  FROM errors
+)
+SELECT host, min(t) AS started_at, max(t) AS ended_at, count(*) AS records, count(DISTINCT logger) AS loggers
+FROM numbered GROUP BY host, incident
+"""
+
 
 def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shipped log lines with the columns the log jobs use, copies included."""
@@ -167,6 +210,15 @@ def read_log_day(spark: SparkSession, out_dir: str, day: str) -> DataFrame:
     return parse_log_output(df)
 
 
+def log_partitions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per partition of an ETL output folder: ``date, hour, level``, its records and its data files."""
+    lines = spark.read.schema(LOG_OUTPUT_SCHEMA).text(out_dir, lineSep="\n").withColumn("file", F.col("_metadata.file_path"))
+    # A level too long for a folder name is only whole in the line.
+    level = F.split("value", "\t", 4)[2].alias("level")
+    per_file = lines.groupBy("date", "hour", level, "file").agg(F.count(F.lit(1)).alias("lines"))
+    return per_file.groupBy("date", "hour", "level").agg(F.sum("lines").alias("records"), F.count(F.lit(1)).alias("files"))
+
+
 def log_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse log lines into records, write them partitioned by date, hour and level, return the records."""
     lines = read_log_lines(spark, tables_dir)
@@ -241,9 +293,11 @@ def write_route_layout(lines: DataFrame, out_dir: str) -> None:
 
 def read_route_layout(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(route, line)`` of the files that ``write_route_layout`` wrote."""
-    files = spark.read.option("recursiveFileLookup", "true").text(out_dir, lineSep="\n")
+    # Whole files, since readers of single lines drop a U+FEFF at the start of a file.
+    files = spark.read.option("recursiveFileLookup", "true").text(out_dir, wholetext=True)
     name = F.substring_index(file_path(), f"/{out_dir.rstrip('/').rpartition('/')[2]}/", -1)
-    route = F.regexp_replace(name, "-r-[0-9]+$", "")
+    files = files.select(F.regexp_replace(name, "-r-[0-9]+$", "").alias("route"), F.explode(F.split("value", "\n", -1)).alias("value")).filter("value != ''")
+    route = F.col("route")
     tokens = F.split("value", "\t", 4)
     from_line = logs.log_route(tokens[0], tokens[1], tokens[2])
     return files.select(F.when(route == UNNAMED_ROUTE, from_line).otherwise(route).alias("route"), F.col("value").alias("line"))
@@ -309,7 +363,9 @@ def log_error_share_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour of the records' own time: records, ERROR or FATAL records (any case) and their share."""
     timed = logs.record_times(read_log_lines(spark, tables_dir))
     is_error = F.upper("level").isin("ERROR", "FATAL")
-    hourly = timed.groupBy(F.date_trunc("hour", "event_time").alias("window_start")).agg(
+    # Whole hours since the epoch, as some session time zones are off by half an hour.
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("event_time") / 3_600_000_000) * 3600)
+    hourly = timed.groupBy(hour.alias("window_start")).agg(
         F.count(F.lit(1)).alias("records"), F.count_if(is_error).alias("error_records")
     )
     return hourly.withColumn("error_share", (F.col("error_records") / F.col("records")).cast("double"))
@@ -332,3 +388,44 @@ def log_logger_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
     )
+
+
+def write_log_events(lines: DataFrame, out_dir: str, quarantine_dir: str) -> None:
+    """Replace ``out_dir`` with a Parquet table of whole log events, and ``quarantine_dir`` with lines before any.
+
+    A timed record starts an event; stack traces and other lines after it
+    belong to it, up to the next timed record of their file.
+    """
+    check_output(out_dir, [lines])
+    check_output(quarantine_dir, [lines])
+    marked = materialize(events.event_starts(lines), "event-lines")
+    events.assemble_events(marked).write.mode("overwrite").parquet(out_dir)
+    early = marked.filter("event is null").select("path", "offset", "value", F.lit("before_first_event").alias("reason"))
+    early.write.mode("overwrite").parquet(quarantine_dir)
+
+
+def log_event_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole log events: each timed record with the stack trace and other lines that follow it."""
+    out = fresh_dir(spark, "log_events")
+    write_log_events(read_log_lines(spark, tables_dir), out, out + "-quarantine")
+    return spark.read.parquet(out)
+
+
+def log_level_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host: WARN records, and those followed by an ERROR record within a minute."""
+    return events.escalations(read_log_lines(spark, tables_dir))
+
+
+def log_error_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents of each host: errors with at most ten minutes between one and the next."""
+    return events.incidents(read_log_lines(spark, tables_dir))
+
+
+def log_message_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct records per level, logger and message with its numbers masked, and the hosts that wrote them."""
+    fields = logs.log_fields(read_log_lines(spark, tables_dir)).filter(F.col("is_record") & ~F.col("short_time"))
+    pattern = F.regexp_replace("message", "[0-9]+", "#").alias("pattern")
+    distinct = logs.distinct_lines(fields, ["level", "logger", "host", pattern])
+    # By host first, so that a frequent message isn't counted in one task.
+    by_host = distinct.groupBy("level", "logger", "pattern", "host").agg(F.count(F.lit(1)).alias("n"))
+    return by_host.groupBy("level", "logger", "pattern").agg(F.sum("n").alias("records"), F.count("host").alias("hosts"))

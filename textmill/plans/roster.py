@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.tokens import split_tokens, token
@@ -16,7 +16,7 @@ from textmill.functions.values import is_blank, strict_long
 from textmill.operators import fields, joins, ordering, sketches
 from textmill.plans.sql_parts import BLANK, COMMA_TOKENS, INTEGER_SHAPE, ROSTER
 from textmill.session import fresh_dir, materialize
-from textmill.sources.sinks import check_output, text_sink
+from textmill.sources.sinks import check_output, read_text_output, text_sink
 from textmill.sources.tables import read_lines
 
 _KEYED = f"""
@@ -81,6 +81,15 @@ SELECT id, count(*) AS lines, count(DISTINCT name) AS names,
 FROM roster GROUP BY id HAVING count(*) >= 2
 """
 
+COURSE_RANKINGS_SQL = f"""
+WITH j AS ({STUDENT_EXAM_LOOKUP_JOIN_SQL}),
+best AS (
+  SELECT f1 AS course, id, name, max(TRY_CAST(f2 AS BIGINT)) AS best_score
+  FROM j WHERE regexp_full_match(f2, {INTEGER_SHAPE}) AND TRY_CAST(f2 AS BIGINT) IS NOT NULL GROUP BY ALL
+)
+SELECT *, rank() OVER (PARTITION BY course ORDER BY best_score DESC) AS place FROM best
+"""
+
 MAX_SCORE_PER_COURSE_SQL = f"""
 WITH {_KEYED}
 SELECT tk[2] AS course, count(*) AS scored_lines, max(TRY_CAST(tk[3] AS BIGINT)) AS max_score
@@ -166,7 +175,7 @@ def student_exam_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     students, exams = _students(spark, tables_dir), _exams(spark, tables_dir)
     out = fresh_dir(spark, "student_exam_join")
     write_student_exam_join(students, exams, out, out + "-quarantine")
-    lines = spark.read.text(out, lineSep="\n")
+    lines = read_text_output(spark, out)
     # The student line comes first and has a token, so the joined line's first
     # comma token is the key.
     return lines.select(token(split_tokens("value", ","), 1).alias("id"), F.col("value").alias("line"))
@@ -355,3 +364,18 @@ def apply_roster_batches(batches: Iterable[DataFrame], state: DataFrame | None =
 def current_roster(state: DataFrame) -> DataFrame:
     """The live roster table ``(id, name)``: ids whose latest decision is not a deletion."""
     return state.filter(~F.col("deleted")).select("id", "name")
+
+
+def course_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every named student's best score and place in each course; equal scores share a place (1, 1, 3).
+
+    Places come from the number of students at each score, so a large course
+    is never sorted in one task.
+    """
+    scored = lookup_join_rows(spark, tables_dir).select(F.col("f1").alias("course"), "id", "name", strict_long("f2").alias("score"))
+    best = scored.filter("score is not null").groupBy("course", "id", "name").agg(F.max("score").alias("best_score"))
+    best = materialize(best, "best-scores")
+    better = Window.partitionBy("course").orderBy(F.desc("best_score")).rowsBetween(Window.unboundedPreceding, -1)
+    places = best.groupBy("course", "best_score").agg(F.count(F.lit(1)).alias("students"))
+    places = places.select("course", "best_score", (F.coalesce(F.sum("students").over(better), F.lit(0)) + 1).alias("place"))
+    return best.join(places, ["course", "best_score"]).select("course", "id", "name", "best_score", "place")

@@ -10,6 +10,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmill.sources.text_folders import Store
+
 # Keeps files of text lines small enough to be read whole.
 LINES_PER_FILE = 500_000
 
@@ -90,32 +92,24 @@ def read_text_output(spark: SparkSession, path: str) -> DataFrame:
 def routed_text_sink(df: DataFrame, path: str, line: Column, route: Column, inputs: Iterable[DataFrame | str] = ()) -> None:
     """Write text lines to files named by ``route``: those of 'a/b/C' go to ``path/a/b/C-r-00000`` and so on.
 
-    ``path`` must not exist yet.  Spark writes a folder for every route; its
-    files are then renamed, which moves no data.  Routes must be usable as
+    ``path`` must not exist yet.  Spark writes a folder for every route under
+    ``path/_routes``; its files are then renamed, which moves no data on a file
+    system but copies them on an object store.  Routes must be usable as
     relative file names of at most 80 bytes.
     """
     check_output(path, [df, *inputs])
-    spark = df.sparkSession
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    fs = hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(hadoop_path(path)):
+    store = Store(df.sparkSession, path)
+    if store.exists(""):
         raise FileExistsError(f"output folder {path} exists")
-    staging = f"{path}/_routes"
-    partitioned_text_sink(df.select(line.alias("line"), route.alias("route")), staging, "line", ["route"])
+    partitioned_text_sink(df.select(line.alias("line"), route.alias("route")), f"{path}/_routes", "line", ["route"])
     numbers: Counter[str] = Counter()
-    files = fs.listFiles(hadoop_path(staging), True)
-    while files.hasNext():
-        source = files.next().getPath()
-        key, _, escaped = source.getParent().getName().partition("=")
-        if key != "route":
-            continue
-        name = unquote(escaped)
-        target = hadoop_path(f"{path}/{name}-r-{numbers[name]:05d}")
+    moves = []
+    for file in store.files("_routes"):
+        name = unquote(file.partition("/")[0].partition("=")[2])
+        moves.append((f"_routes/{file}", f"{name}-r-{numbers[name]:05d}"))
         numbers[name] += 1
-        fs.mkdirs(target.getParent())
-        if not fs.rename(source, target):
-            raise OSError(f"could not rename {source} to {target}")
-    fs.delete(hadoop_path(staging), True)
+    store.move_all(moves)
+    store.remove_own("_routes")
 
 
 def partitioned_text_sink(
