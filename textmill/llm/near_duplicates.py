@@ -10,9 +10,10 @@ a threshold.  The result is each text's class: all that links connect.
 * Sets that share index lists, directly or through others, form a group.  Large
   groups are cut into blocks by set size, and pairs of blocks whose sizes rule
   out a link are skipped.
-* In a pair of blocks each set's overlaps with all others are counted, until all
-  sets are in one class and nothing is left to compare.  A block reports a tree
-  of links, never all pairs.
+* In a pair of blocks each set's overlaps with the others are found, until all
+  sets are in one class and nothing is left to compare.  Index lists are skipped
+  to the sets of fitting size, and a set's overlaps follow from those of a linked
+  set that is already answered.  A block reports a tree of links, never all pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,14 +40,17 @@ PERCENT = 80
 _CLASS_WIDTH = float(-np.log(PERCENT / 100 - 1e-9))
 # Sets compared in one task at a time.
 BLOCK_SETS = 512
-# Shingle occurrences are counted in 2^COUNTER_BITS counters: 32 MB in each task that reads them.
-COUNTER_BITS = 25
+# Shingle occurrences are counted in 2^COUNTER_BITS counters: 16 MB in each task that reads them.
+COUNTER_BITS = 24
 _PARTS = 1024
 # Counts are kept as _SCALE times their binary logarithm.
 _SCALE = 10
 # Index lists of shingles counted at least 1,000 times are cut into slices.
 _COMMON = 100
 _SLICES = 64
+# Index entries that a task sends at a time, and that meet in one task, about.
+SENT_SHINGLES = 1_000_000
+RANGE_SHINGLES = 2_000_000
 
 
 def _signature(found: np.ndarray) -> int:
@@ -90,29 +96,94 @@ def _sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     return sets, occurrences.ravel()
 
 
-def _index_lists(docs: DataFrame, occurrences: np.ndarray) -> DataFrame:
+def _planes(values: np.ndarray) -> bytes:
+    """Compress whole numbers by their bytes: first all lowest ones, then all next ones, and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes())
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
+def _index_lists(docs: DataFrame, occurrences: np.ndarray, shingles: int) -> DataFrame:
     """The index: for each text ``signature, size_class, shingle, is_common`` of its first shingles, rare ones first.
 
     Two linked sets share at least ``PERCENT`` hundredths of the larger one's
     ``n`` shingles, so they meet in the first ``n - ceil(0.8 n) + 1`` of both.
+    Most of these are in one text only.  So tasks first send them, compressed,
+    to the ranges of shingles they belong to, and only those found twice there
+    become rows.  Shingles are cut to 48 bits for that, which may tie a few
+    texts more but loses none.  ``shingles`` is their number in all texts.
     """
+    ranges = max(32, PERCENT * shingles // 400 // RANGE_SHINGLES)
+    names = ["task", "number", "signature", "size_class", "shingle", "range", "entries", "numbers"]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+
+    def rows(count: int, **given: np.ndarray | list) -> pa.RecordBatch:
+        columns = [pa.array(given[n], k) if n in given else pa.nulls(count, k) for n, k in zip(names, kinds)]
+        return pa.RecordBatch.from_arrays(columns, names)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        number, held, parts = 0, 0, []
+
+        def sent() -> pa.RecordBatch:
+            found, owners = (np.concatenate(c) for c in zip(*parts))
+            order = np.argsort(found, kind="stable")
+            found, owners = found[order], owners[order]
+            places = (found * ranges) >> 48
+            begins = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+            cut = list(zip(begins, np.append(begins[1:], len(found))))
+            return rows(
+                len(cut), task=[task] * len(cut), range=places[begins],
+                entries=[_planes(np.diff(found[a:b], prepend=0)) for a, b in cut], numbers=[_planes(owners[a:b]) for a, b in cut],
+            )
+
         for batch in batches:
-            rows: list[tuple[np.ndarray, ...]] = [(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.uint64), np.empty(0, bool))]
+            signatures, sizes, common = [], [], [(np.empty(0, np.int64), np.empty(0, np.int64))]
+            first_number = number
             for found in shingle_sets(batch.column(0)):
                 if not len(found):
                     continue
                 often = occurrences[found >> np.uint64(64 - COUNTER_BITS)]
                 order = np.argsort((often.astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8)), kind="stable")
                 first = order[: len(found) - -(-PERCENT * len(found) // 100) + 1]
-                size = np.full(len(first), int(np.log(len(found)) / _CLASS_WIDTH), dtype=np.int32)
-                rows.append((np.full(len(first), _signature(found)), size, found[first], often[first] >= _COMMON))
-            signatures, sizes, shingles, flags = (np.concatenate(c) for c in zip(*rows))
-            arrays = [pa.array(signatures), pa.array(sizes), pa.array(shingles.view(np.int64)), pa.array(flags)]
-            yield pa.RecordBatch.from_arrays(arrays, ["signature", "size_class", "shingle", "is_common"])
-
-    return docs.select("text").mapInArrow(index, "signature bigint, size_class int, shingle bigint, is_common boolean")
+                short = (found[first] >> np.uint64(16)).astype(np.int64)
+                often = often[first] >= _COMMON
+                common.append((short[often], np.full(often.sum(), len(signatures))))
+                parts.append((short[~often], np.full((~often).sum(), number, np.int32)))
+                signatures.append(_signature(found))
+                sizes.append(int(np.log(len(found)) / _CLASS_WIDTH))
+                number, held = number + 1, held + len(parts[-1][0])
+                if held >= SENT_SHINGLES:
+                    yield sent()
+                    held, parts = 0, []
+            count = len(signatures)
+            yield rows(count, task=[task] * count, number=np.arange(first_number, number), signature=signatures, size_class=sizes)
+            shingle, owner = (np.concatenate(c) for c in zip(*common))
+            yield rows(len(shingle), signature=np.array(signatures, np.int64)[owner], size_class=np.array(sizes, np.int32)[owner], shingle=shingle)
+        if held:
+            yield sent()
+
+    def meet(table: pa.Table) -> pa.Table:
+        found = [np.cumsum(_from_planes(e.as_py(), np.int64)) for e in table["entries"]]
+        tasks = np.repeat(table["task"].to_numpy(), [len(f) for f in found])
+        owners = np.concatenate([_from_planes(n.as_py(), np.int32) for n in table["numbers"]])
+        found = np.concatenate(found)
+        order = np.argsort(found, kind="stable")
+        found = found[order]
+        equal = found[1:] == found[:-1]
+        shared = np.append(equal, False) | np.append(False, equal)
+        return pa.table({"task": tasks[order][shared], "number": owners[order][shared], "shingle": found[shared]})
+
+    schema = "task bigint, number int, signature bigint, size_class int, shingle bigint, range bigint, entries binary, numbers binary"
+    sent_rows = materialize(docs.select("text").mapInArrow(index, schema), "index-ranges")
+    shared = sent_rows.filter("range is not null").select("range", "task", "entries", "numbers").groupBy("range").applyInArrow(meet, "task bigint, number int, shingle bigint")
+    owners = sent_rows.filter("number is not null").select("task", "number", "signature", "size_class")
+    rare = shared.join(owners, ["task", "number"]).select("signature", "size_class", "shingle", F.lit(False).alias("is_common"))
+    common = sent_rows.filter("shingle is not null").select("signature", "size_class", "shingle", F.lit(True).alias("is_common"))
+    return rare.union(common)
 
 
 def _list_edges(lists: DataFrame) -> DataFrame:
@@ -188,37 +259,56 @@ def link_tree(sets: list[np.ndarray], sides: np.ndarray) -> list[tuple[int, int]
     """Links that join all linked sets into classes, at most one fewer than there are sets.
 
     If there are sets of side 1, only links between the sides are looked for.
+
+    Index lists hold the sets by size, so of each list only the stretch of
+    fitting sizes is read and the rest is skipped.  A set that is linked to an
+    answered one takes over its overlaps: only the lists of the shingles in
+    which the two differ are read.
     """
-    lengths = np.array([len(s) for s in sets])
-    flat = np.concatenate([np.empty(0, np.uint64), *sets])
-    order = np.argsort(flat, kind="stable")
-    owners = np.repeat(np.arange(len(sets)), lengths)[order]
-    first = np.flatnonzero(np.append(True, np.diff(flat[order]) != 0)) if len(flat) else np.empty(0, np.int64)
-    run = np.diff(np.append(first, len(flat)))
-    # For every shingle in its set's order: where its list begins and how long it is.
-    begins, held = np.empty(len(flat), np.int64), np.empty(len(flat), np.int64)
-    begins[order], held[order] = np.repeat(first, run), np.repeat(run, run)
-    classes = np.arange(len(sets))
-    tree, at = [], np.cumsum(lengths) - lengths
+    by_size = np.argsort([len(s) for s in sets], kind="stable")
+    ordered, sides = [sets[i] for i in by_size], sides[by_size]
+    count = len(sets)
+    lengths = np.array([len(s) for s in ordered])
+    shingles, lists = np.unique(np.concatenate([np.empty(0, np.uint64), *ordered]), return_inverse=True)
+    at = np.cumsum(lengths) - lengths
+    # One sorted array of all lists: the list's number, then the set's.
+    entries = np.sort(lists * count + np.repeat(np.arange(count), lengths))
+
+    def overlaps(own: np.ndarray, low: int, high: int) -> np.ndarray:
+        """How many of some lists each set is in, for sets from ``low`` to before ``high``."""
+        begins, ends = np.searchsorted(entries, own * count + low), np.searchsorted(entries, own * count + high)
+        held = ends - begins
+        places = np.repeat(begins - (np.cumsum(held) - held), held) + np.arange(held.sum())
+        return np.bincount(entries[places] % count, minlength=count)
+
+    def fitting(size: int, percent: int) -> tuple[int, int]:
+        low = np.searchsorted(100 * lengths, percent * size)
+        return int(low), int(np.searchsorted(percent * lengths, 100 * size, side="right"))
+
+    classes, answered = np.arange(count), np.zeros(count, dtype=bool)
     between = bool(sides.any())
-    for own in range(len(sets)):
-        if between and sides[own]:
+    tree: list[tuple[int, int]] = []
+    waiting = [(own, -1, np.empty(0), (0, 0)) for own in range(count - 1, -1, -1) if not (between and sides[own])]
+    while waiting and not (classes == classes[0]).all():
+        own, like, common, read = waiting.pop()
+        if answered[own]:
             continue
-        if (classes == classes[0]).all():
-            break
-        mine = slice(at[own], at[own] + lengths[own])
-        several = held[mine] > 1
-        starts, counts = begins[mine][several], held[mine][several]
-        shift = np.repeat(starts - (np.cumsum(counts) - counts), counts)
-        common = np.bincount(owners[shift + np.arange(len(shift))], minlength=len(sets))
-        linked = 100 * common >= PERCENT * (lengths[own] + lengths - common)
+        answered[own] = True
+        mine, (low, high) = lists[at[own] : at[own] + lengths[own]], fitting(lengths[own], PERCENT)
+        if like >= 0 and read[0] <= low and high <= read[1]:
+            other = lists[at[like] : at[like] + lengths[like]]
+            common = common + overlaps(np.setdiff1d(mine, other, True), *read) - overlaps(np.setdiff1d(other, mine, True), *read)
+        else:
+            # Wide enough for the sets that are linked to this one.
+            read = fitting(lengths[own], PERCENT * PERCENT // 100)
+            common = overlaps(mine, *read)
+        linked = (100 * common >= PERCENT * (lengths[own] + lengths - common)) & (common > 0)
         linked[own] = False
-        if between:
-            linked &= sides == 1
-        for other in np.flatnonzero(linked & (common > 0)):
+        for other in np.flatnonzero(linked & (sides == 1) if between else linked):
             if classes[other] != classes[own]:
                 classes[classes == classes[other]] = classes[own]
-                tree.append((own, int(other)))
+                tree.append((int(by_size[own]), int(by_size[other])))
+        waiting += [(int(o), own, common, read) for o in np.flatnonzero(linked & ~answered) if not (between and sides[o])]
     return tree
 
 
@@ -262,7 +352,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).filter(F.col("id").isNotNull())
     sets, occurrences = _sets(texts)
-    lists = _index_lists(texts, occurrences)
+    lists = _index_lists(texts, occurrences, sets.agg(F.sum("n_shingles")).first()[0] or 0)
     groups = connected(_list_edges(lists))
     roots = connected(_links(texts, sets.filter("n_shingles > 0"), groups))
     root: Column = F.coalesce("root", "signature")
