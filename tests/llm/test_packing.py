@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,6 +39,19 @@ def test_exact_complements_are_found():
     assert packing.plan_sequences({}, 16) == []
 
 
+def test_letters_changed_by_normalising_keep_their_ids():
+    """Some letters become a letter and a mark, which changes where a word ends before punctuation."""
+    changed = [c for c in map(chr, range(0xAA, 0x30000)) if c.isalpha() and (unicodedata.normalize("NFKD", c) != c or c.lower() != c)]
+    rng = random.Random(6)
+    texts = [f"x{c}{rng.choice('.!,?;')} {c}{rng.choice(['', 'y'])}{rng.choice('.!:')}" for c in changed]
+    with open(VOCABULARY, encoding="utf-8") as f:
+        ids, bounds = packing.WordEncoder(f.read()).encode(pa.array(texts))
+    whole = Tokenizer.from_file(VOCABULARY).encode_batch_fast(texts, add_special_tokens=False)
+    assert len(texts) > 10_000
+    for text, want, a, b in zip(texts, whole, bounds, bounds[1:]):
+        assert ids[a:b].tolist() == want.ids, text
+
+
 def test_tokens_survive_packing(spark, documents):
     texts = [
         None, "", " \t\n", "One, two; three!", "Zoë's café…", "égalité ½ क़क", "a b c \x1cd",

@@ -35,9 +35,10 @@ from textmill.session import materialize
 ROWS_AT_ONCE = 2000
 # Distinct words whose token ids a task's Python process remembers.
 REMEMBERED_WORDS = 1_000_000
-# A letter, closing punctuation, then white space or the end: the punctuation
-# is a word of its own, so the word before it is looked up without it.
-CLOSING_PUNCTUATION = r"(\pL)([!#$%&*,.:;?|]+)(\s|$)"
+# An ASCII letter, closing punctuation, then white space or the end: the
+# punctuation is a word of its own, so the word before it is looked up without
+# it.  Other letters may become a letter and a mark, which belongs to neither.
+CLOSING_PUNCTUATION = r"([A-Za-z])([!#$%&*,.:;?|]+)(\s|$)"
 
 
 class WordEncoder:

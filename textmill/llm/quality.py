@@ -66,8 +66,9 @@ def train(
     """Fit the model on a bounded sample of labelled texts (1 good, 0 bad).
 
     At most ``per_class`` texts of each label are used: ``passages`` of them,
-    or half if there are fewer, give up to ``passage_chars`` characters each to
-    the dictionaries, and the others calibrate the score.  The classes weigh as
+    or half if there are fewer, give up to ``passage_chars`` characters each,
+    from all parts of the text, to the dictionaries, and the others calibrate
+    the score.  The classes weigh as
     much as they have labelled rows.  With a single class the score is constant.
     """
     sample, sizes = labelled_sample(docs, labels, label_col, per_class, id_col, text_col)
@@ -77,7 +78,7 @@ def train(
         good = (sizes.get(1, 0) + 1) / (total + 2)
         return QualityModel(offset=float(np.log(good / (1 - good))))
     taken = {label: min(passages, max(1, len(texts) // 2)) for label, texts in by_class.items()}
-    good, bad = ("\n".join(t[:passage_chars] for t in by_class[k][: taken[k]]).encode("utf-8", "surrogatepass") for k in (1, 0))
+    good, bad = ("\n".join(_spread(t, passage_chars) for t in by_class[k][: taken[k]]).encode("utf-8", "surrogatepass") for k in (1, 0))
     model = QualityModel(good, bad)
     rest = {label: texts[taken[label] :] or texts for label, texts in by_class.items()}
     x = np.array([model.difference(t) for label in (0, 1) for t in rest[label]])
@@ -87,6 +88,15 @@ def train(
     return model
 
 
+def _spread(text: str, chars: int, parts: int = 4) -> str:
+    """``chars`` characters of a text in ``parts`` pieces, from its beginning to its end."""
+    if len(text) <= chars:
+        return text
+    size = max(1, chars // parts)
+    starts = [(len(text) - size) * i // (parts - 1) for i in range(parts)]
+    return "\n".join(text[at : at + size] for at in starts)
+
+
 def _calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a weighted logistic curve, by damped Newton steps."""
     scale = x.std() or 1.0

@@ -67,25 +67,21 @@ def labelled_sample(
     per_class: int,
     id_col: str = "doc_id",
     text_col: str = "text",
-    longest: int = 16_000,
 ) -> tuple[list[tuple[str, int]], dict[int, int]]:
     """A bounded sample of labelled texts, and how many labelled rows each class has.
 
-    Takes up to ``per_class`` documents of label 0 and of label 1, chosen by a
-    hash of their id, so a rerun picks the same.  Of a text longer than
-    ``longest`` characters, one passage of that length from a place that the
-    hash chooses is used.  Rows with a null id, text or label play no part.
+    Takes up to ``per_class`` whole documents of label 0 and of label 1, chosen
+    by a hash of their id, so a rerun picks the same.  Rows with a null id, text
+    or label play no part.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     known = known.filter(F.col("id").isNotNull() & F.col("label").isin(0, 1))
     sizes = {r.label: r.n for r in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     chance = F.xxhash64("id")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.col("text").isNotNull())
-    spare = F.greatest(F.length("text") - longest, F.lit(0))
-    passage = F.substring("text", (F.pmod(chance, spare + 1) + 1).cast("int"), F.lit(longest))
     sample = []
     for label in sorted(sizes):
         chosen = known.filter(F.col("label") == label).orderBy(chance, "id").limit(per_class)
-        found = texts.join(F.broadcast(chosen), "id").select("id", passage.alias("text")).limit(per_class)
+        found = texts.join(F.broadcast(chosen), "id").select("id", "text").limit(per_class)
         sample += [(r.text, label) for r in sorted(found.collect(), key=lambda r: (r.id, r.text))]
     return sample, sizes

@@ -22,7 +22,7 @@ from textmill.llm.text import gram_hashes, labelled_sample, letter_stream
 BITS = 18
 GRAMS = (4, 5)
 # An n-gram needs about as many toxic documents that nothing else explains to get a weight.
-SUPPORT = 0.7
+SUPPORT = 0.2
 SENTENCE_END = re.compile(r"[.!?\n]+")
 
 
@@ -35,7 +35,7 @@ def _sentences(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ends = np.array([m.end() for m in SENTENCE_END.finditer(text.lower())], dtype=np.int64)
     own = np.searchsorted(ends, at[1 : len(longer) + 1], side="right")
     begins = np.concatenate([[0], np.flatnonzero(np.diff(own)) + 1])
-    return np.column_stack([shorter[: len(longer)], longer]).ravel(), begins * 2, own[begins]
+    return np.column_stack([shorter[: len(longer)], longer]).astype(np.int32).ravel(), begins * 2, own[begins]
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,7 @@ def train(
 ) -> ToxicityModel:
     """Fit sentence weights on a bounded sample of labelled documents (1 toxic, 0 clean).
 
-    At most ``per_class`` documents of each label are used, and of each at most
-    16,000 characters.  Without toxic examples every score is near 0.
+    At most ``per_class`` whole documents of each label are used.  Without toxic examples every score is near 0.
     """
     sample, _ = labelled_sample(docs, labels, label_col, per_class, id_col, text_col)
     parts = [(_sentences(text), label) for text, label in sample]
@@ -113,7 +112,11 @@ def _fit(grams: np.ndarray, begins: np.ndarray, documents: np.ndarray, toxic: np
 
 
 def toxicity(model: ToxicityModel, text: Column | str = "text") -> Column:
-    """A struct of the document's ``score`` and its worst sentence: ``sentence_score, start, end``."""
+    """A struct of the document's ``score`` and its worst sentence: ``sentence_score, start, end``.
+
+    Null and empty texts, and those with fewer than five letters and gaps in a
+    row, score 0 and have no worst sentence.
+    """
 
     @F.arrow_udf("score double, sentence_score double, start int, end int")
     def score(texts: pa.Array) -> pa.Array:
