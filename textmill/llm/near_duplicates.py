@@ -40,8 +40,8 @@ PERCENT = 80
 _CLASS_WIDTH = float(-np.log(PERCENT / 100 - 1e-9))
 # Sets compared in one task at a time.
 BLOCK_SETS = 512
-# Shingle occurrences are counted in 2^COUNTER_BITS counters: 16 MB in each task that reads them.
-COUNTER_BITS = 24
+# Shingle occurrences are counted in 2^COUNTER_BITS counters: 32 MB in each task that reads them.
+COUNTER_BITS = 25
 _PARTS = 1024
 # Counts are kept as _SCALE times their binary logarithm.
 _SCALE = 10
@@ -316,15 +316,19 @@ def _links(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Exact links ``a, b`` between signatures, enough to connect each class."""
     chosen = sets.groupBy("signature").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
     members = materialize(groups.withColumnRenamed("node", "signature").join(chosen, "signature"), "grouped-sets")
-    texts = docs.join(broadcast_if_small(members.select("id").distinct(), ["id"]), "id")
+    # Known before a text is read, so that its shingles are only shuffled to where they are compared.
+    place = F.concat_ws(":", "task", "side")
+    places = members.select("id", "signature").join(_blocks(members), "signature").groupBy("id").agg(F.array_join(F.collect_set(place), ",").alias("places"))
+    texts = docs.join(broadcast_if_small(places, ["id", "places"]), "id")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(shingle_sets(batch.column(0)))
-            arrays = [pa.array([_signature(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, ["signature", "shingles"])
+            packed = [_planes(np.diff(s, prepend=np.uint64(0))) if len(s) else None for s in found]
+            arrays = [pa.array([_signature(s) for s in found], pa.int64()), pa.array(packed, pa.binary()), batch.column(1)]
+            yield pa.RecordBatch.from_arrays(arrays, ["signature", "shingles", "places"])
 
-    arrays = texts.select("text").mapInArrow(shingle, "signature bigint, shingles binary")
+    arrays = texts.select("text", "places").mapInArrow(shingle, "signature bigint, shingles binary, places string").filter("shingles is not null")
 
     def compare(table: pa.Table) -> pa.Table:
         # An id that stands for several texts brings a set more than once.
@@ -333,12 +337,14 @@ def _links(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
         for i, key in enumerate(zip(signatures, sides)):
             seen.setdefault(key, i)
         rows = list(seen.values())
-        held = [np.frombuffer(table["shingles"][i].as_py(), np.uint64) for i in rows]
+        held = [np.cumsum(_from_planes(table["shingles"][i].as_py(), np.uint64)) for i in rows]
         tree = link_tree(held, np.array([sides[i] for i in rows]))
         ends = [[signatures[rows[pair[k]]] for pair in tree] for k in (0, 1)]
         return pa.table({"a": pa.array(ends[0], pa.int64()), "b": pa.array(ends[1], pa.int64())})
 
-    placed = arrays.join(_blocks(members), "signature")
+    placed = arrays.select("signature", "shingles", F.explode(F.split("places", ",")).alias("place"))
+    task, side = F.substring_index("place", ":", 1).alias("task"), F.substring_index("place", ":", -1).cast("int").alias("side")
+    placed = placed.select("signature", "shingles", task, side)
     return placed.groupBy("task").applyInArrow(compare, "a bigint, b bigint")
 
 
