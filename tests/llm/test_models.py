@@ -61,11 +61,11 @@ def test_quality_and_toxicity(corpus):
 def test_long_texts_teach_with_all_their_parts(spark):
     """Only the last sentence of texts of over 20,000 characters offends."""
     rng = random.Random(8)
-    texts = [" ".join(prose(rng, "aa", 300) + "." for _ in range(12)) for _ in range(24)]
+    texts = [" ".join(prose(rng, "aa", 60) + "." for _ in range(60)) for _ in range(40)]
     assert min(map(len, texts)) > 20_000
     rows = [(i, t, 0) for i, t in enumerate(texts)] + [(100 + i, f"{t} You utter blockhead.", 1) for i, t in enumerate(texts)]
     table = spark.createDataFrame(rows + rows[:3], "doc_id bigint, text string, toxic int")
-    model = toxicity.train(table, table.dropDuplicates(["doc_id"]))
+    model = toxicity.train(table, table.dropDuplicates(["doc_id"]), support=0.02)
     assert model.score("You utter blockhead.")[0] > 0.8 > 0.3 > model.score(texts[0])[0]
     _, _, start, end = model.score(rows[-1][1])
     assert "blockhead" in rows[-1][1][start:end]

@@ -67,12 +67,15 @@ def train(
     label_col: str = "toxic",
     per_class: int = 2500,
     rounds: int = 50,
+    support: float = SUPPORT,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Fit sentence weights on a bounded sample of labelled documents (1 toxic, 0 clean).
 
     At most ``per_class`` whole documents of each label are used.  Without toxic examples every score is near 0.
+    A lower ``support`` lets fewer documents teach an n-gram, which long texts
+    need where few of them are labelled.
     """
     sample, _ = labelled_sample(docs, labels, label_col, per_class, id_col, text_col)
     parts = [(_sentences(text), label) for text, label in sample]
@@ -85,10 +88,10 @@ def train(
     begins = np.concatenate([p[1] + at for (p, _), at in zip(parts, first)])
     documents = np.cumsum([len(p[1]) for p, _ in parts]) - [len(p[1]) for p, _ in parts]
     toxic = np.array([label for _, label in parts]) == 1
-    return _fit(grams, begins, documents, toxic, rounds)
+    return _fit(grams, begins, documents, toxic, rounds, support)
 
 
-def _fit(grams: np.ndarray, begins: np.ndarray, documents: np.ndarray, toxic: np.ndarray, rounds: int) -> ToxicityModel:
+def _fit(grams: np.ndarray, begins: np.ndarray, documents: np.ndarray, toxic: np.ndarray, rounds: int, support: float) -> ToxicityModel:
     """Adam steps on the likelihood of the documents' labels under noisy-or."""
     lengths = np.diff([*begins, len(grams)])
     per_document = np.diff([*documents, len(begins)])
@@ -103,7 +106,7 @@ def _fit(grams: np.ndarray, begins: np.ndarray, documents: np.ndarray, toxic: np
         push = np.where(toxic, -(1 - whole) / whole, 1.0)
         slope = chance * np.repeat(push, per_document) / len(documents)
         gradient = np.append(np.bincount(grams, np.repeat(slope, lengths), 1 << BITS), slope.sum())
-        gradient[:-1] += SUPPORT / len(documents)
+        gradient[:-1] += support / len(documents)
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         theta -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
