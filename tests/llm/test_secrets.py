@@ -9,6 +9,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from textmill.llm import secrets
 
@@ -94,3 +95,16 @@ def test_redaction_replaces_live_values_only(spark):
 
 def test_empty_table(documents):
     assert secrets.find_secrets(documents([])).count() == 0
+
+
+def test_columns_with_any_name_are_kept(spark):
+    names = ["spans", "live_spans", "base_spans", "document", "row", "holders", "tokens", "candidates", "clean", "hash", "owners", "_all"]
+    rows = [(1, "web", "token = made-up-7Qx9 ends"), (2, "web", None), (2, "web", "")]
+    table = spark.createDataFrame(rows, "doc_id bigint, source string, text string").select("*", *[F.lit(n).alias(n) for n in names])
+    clean = secrets.redact_live_secrets(table)
+    assert clean.columns == table.columns
+    assert {tuple(r)[3:] for r in clean.collect()} == {tuple(names)}
+    assert {r.text for r in clean.collect()} == {"token = [secret] ends", None, ""}
+    found = secrets.find_secrets(table)
+    assert sorted(found.columns) == sorted(["doc_id", "source", *names])
+    assert max(len(r.live_spans) for r in found.collect()) == 1

@@ -39,3 +39,12 @@ def test_shards_are_equal_gapless_and_reproducible(spark, tmp_path):
 
 def test_empty_table(spark):
     assert shuffle_into_shards(spark.createDataFrame([], "id bigint"), ["id"]).count() == 0
+
+
+def test_columns_with_any_name_are_kept(spark):
+    names = ["_task", "_index", "_before", "_skip", "number", "place", "row"]
+    table = spark.range(40).select("id", *[F.lit(n).alias(n) for n in names], F.lit("old").alias("shard"), F.lit("old").alias("Slot"))
+    sharded = shuffle_into_shards(table, ["id"], 4)
+    assert sharded.columns == ["id", *names, "shard", "slot"]
+    assert {tuple(r)[1:-2] for r in sharded.collect()} == {tuple(names)}
+    assert {(r.shard, r.slot) for r in sharded.collect()} == {(i, j) for i in range(4) for j in range(10)}

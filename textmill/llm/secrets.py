@@ -13,12 +13,11 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmill.llm.text import free_name
 from textmill.session import materialize
 
 # Kind: pattern, group that holds the credential, and its least length.
@@ -31,6 +30,7 @@ KINDS = {
     "token": (rf"(?<![{_OPAQUE}])(?=[{_OPAQUE}]*[0-9])(?=[{_OPAQUE}]*[a-z])(?=[{_OPAQUE}]*[A-Z])[{_OPAQUE}]{{24,}}", 0, 24),
 }
 BASE_KINDS = ("assign", "access", "hex")
+SPAN_COLUMNS = ("base_spans", "spans", "live_spans")
 # A value found with at least so many owners is a copied example.
 EXAMPLE_OWNERS = 5
 # So is one in so many repositories and different texts, whoever owns them.
@@ -101,9 +101,8 @@ def find_secrets(
     repository_col: str = "doc_id",
     example_owners: int = EXAMPLE_OWNERS,
     example_repositories: int = EXAMPLE_REPOSITORIES,
-    keep_text: bool = False,
 ) -> DataFrame:
-    """Add ``base_spans``, ``spans`` and ``live_spans`` to every row of ``docs``.
+    """``docs`` without its texts, with ``base_spans``, ``spans`` and ``live_spans`` for every row.
 
     ``base_spans`` follows from the text alone.  A credential is a copied
     example if ``example_owners`` owners have it, or if it is in
@@ -112,40 +111,62 @@ def find_secrets(
     no examples, and ``live_spans`` are those of ``spans`` that are none.  Both
     give the credential's ``owners`` and ``repositories``.  Owners and
     repositories that are null count as one more owner and repository.  Null
-    and empty texts hold nothing; repeated rows are kept.  ``docs`` must not
-    have columns of the three names.  The text column is only returned with
-    ``keep_text``.
+    and empty texts hold nothing; repeated rows are kept.  Columns of ``docs``
+    with one of the three names are replaced.
     """
+    kept = [c for c in docs.columns if c != text_col]
+    found = _found(docs, kept, text_col, owner_col, repository_col, example_owners, example_repositories)
+    return found.select(*[_own(c) for c in kept if c.lower() not in SPAN_COLUMNS], *SPAN_COLUMNS)
+
+
+def _own(name: str) -> Column:
+    """A column of the documents in the result of ``_found``."""
+    return F.col(f"document.`{name}`").alias(name)
+
+
+def _found(
+    docs: DataFrame,
+    kept: Sequence[str],
+    text_col: str = "text",
+    owner_col: str = "source",
+    repository_col: str = "doc_id",
+    example_owners: int = EXAMPLE_OWNERS,
+    example_repositories: int = EXAMPLE_REPOSITORIES,
+) -> DataFrame:
+    """The finds of ``find_secrets`` beside one column ``document``, which holds the columns ``kept`` whatever their names."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    row = free_name(docs, "_row")
     base = F.concat(*[_spans(text, kind) for kind in BASE_KINDS])
-    kept = [c for c in docs.columns if keep_text or c != text_col]
     # What a credential is counted by: each distinct value of these counts once.
     counted = {"owners": F.col(owner_col), "repositories": F.col(repository_col), "texts": text}
-    holders = F.array(*[F.coalesce(F.xxhash64(c), F.lit(0)) for c in counted.values()]).alias("_holders")
-    found = docs.select(*kept, F.monotonically_increasing_id().alias(row), holders, base.alias("_base"), _spans(text, "token").alias("_tokens"))
+    found = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("document"),
+        F.monotonically_increasing_id().alias("row"),
+        F.array(*[F.coalesce(F.xxhash64(c), F.lit(0)) for c in counted.values()]).alias("holders"),
+        base.alias("base_spans"),
+        _spans(text, "token").alias("tokens"),
+    )
     # An opaque token inside another credential is no find of its own.
-    alone = F.filter("_tokens", lambda t: ~F.exists("_base", lambda b: (b["start"] <= t["start"]) & (t["end"] <= b["end"])))
-    found = found.withColumn("_all", F.concat("_base", alone))
+    alone = F.filter("tokens", lambda t: ~F.exists("base_spans", lambda b: (b["start"] <= t["start"]) & (t["end"] <= b["end"])))
+    found = found.withColumn("candidates", F.concat("base_spans", alone))
     # Written once, so the row numbers stay the same for both uses below.
     found = materialize(found, "secret-candidates")
 
-    single = found.filter(F.size("_all") > 0).select(row, "_holders", F.explode("_all").alias("span"))
+    single = found.filter(F.size("candidates") > 0).select("row", "holders", F.explode("candidates").alias("span"))
     single = single.withColumn("hash", F.xxhash64("span.value"))
-    holders = single.select("hash", F.posexplode("_holders").alias("sort", "holder")).distinct()
+    holders = single.select("hash", F.posexplode("holders").alias("sort", "holder")).distinct()
     counts = holders.groupBy("hash").agg(*[F.count_if(F.col("sort") == i).alias(name) for i, name in enumerate(counted)])
     judged = single.join(counts, "hash")
     fixed = F.col("span.kind") != list(KINDS).index("token")
     widespread = F.least("repositories", "texts") >= example_repositories
     live = (F.col("owners") < example_owners) & ~widespread
     span = F.struct("span.*", "owners", "repositories")
-    by_row = judged.groupBy(row).agg(
+    by_row = judged.groupBy("row").agg(
         F.collect_list(F.when(fixed | live, span)).alias("spans"),
         F.collect_list(F.when(live, span)).alias("live_spans"),
     )
-    joined = found.join(_broadcast_if_small(by_row), row, "left")
+    joined = found.join(_broadcast_if_small(by_row), "row", "left")
     none = F.array().cast(by_row.schema["spans"].dataType)
-    return joined.select(*kept, F.col("_base").alias("base_spans"), *[F.coalesce(c, none).alias(c) for c in ("spans", "live_spans")])
+    return joined.select("document", "base_spans", *[F.coalesce(c, none).alias(c) for c in ("spans", "live_spans")])
 
 
 def render_counts(spans: Column) -> Column:
@@ -167,21 +188,23 @@ def redact_live_secrets(docs: DataFrame, text_col: str = "text", length_col: str
     to the new length where a text changes.  ``columns`` are those that
     ``find_secrets`` takes.
     """
+    text = F.col(f"document.`{text_col}`")
+
     def replace(state: Column, span: Column) -> Column:
         start = span["end"] - F.length(span["value"])
-        before = F.substring(F.col(text_col), (state["at"] + 1).cast("int"), (start - state["at"]).cast("int"))
-        text = F.when(start >= state["at"], F.concat(state["text"], before, F.lit(marker))).otherwise(state["text"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), text.alias("text"))
+        before = F.substring(text, (state["at"] + 1).cast("int"), (start - state["at"]).cast("int"))
+        done = F.when(start >= state["at"], F.concat(state["text"], before, F.lit(marker))).otherwise(state["text"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), done.alias("text"))
 
-    found = find_secrets(docs, text_col, keep_text=True, **columns)
+    found = _found(docs, docs.columns, text_col, **columns)
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
     # By where each credential begins, not the words before it.
     ordered = F.array_sort("live_spans", lambda a, b: ((a["end"] - F.length(a["value"])) - (b["end"] - F.length(b["value"]))).cast("int"))
-    rest = lambda done: F.concat(done["text"], F.substring(F.col(text_col), (done["at"] + 1).cast("int"), F.length(text_col)))
+    rest = lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
     changed = F.size("live_spans") > 0
-    clean = free_name(found, "_clean")
-    found = found.withColumn(clean, F.when(changed, F.aggregate(ordered, start, replace, rest)).otherwise(F.col(text_col)))
-    result = {text_col: F.col(clean)}
+    found = found.withColumn("clean", F.when(changed, F.aggregate(ordered, start, replace, rest)).otherwise(text))
+    result = {text_col: F.col("clean").alias(text_col)}
     if length_col:
-        result[length_col] = F.when(changed, F.length(clean)).otherwise(F.col(length_col)).cast(docs.schema[length_col].dataType)
-    return found.select(*[result[c].alias(c) if c in result else F.col(c) for c in docs.columns])
+        length = F.when(changed, F.length("clean")).otherwise(_own(length_col))
+        result[length_col] = length.cast(docs.schema[length_col].dataType).alias(length_col)
+    return found.select(*[result.get(c, _own(c)) for c in docs.columns])

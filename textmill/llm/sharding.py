@@ -18,7 +18,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmill.llm.text import free_name
 from textmill.operators.ordering import number_rows
 
 ROUNDS = 6
@@ -72,11 +71,13 @@ def shuffle_into_shards(rows: DataFrame, order_by: Sequence[str], shards: int =
     Shard sizes differ by one row at most.  The result depends only on the
     rows, ``order_by`` and ``seed``, not on how the rows are spread over tasks;
     rows that tie on all ``order_by`` columns share their places in any order.
-    Nulls are ordered first.  An empty table gives no rows.
+    Nulls are ordered first.  An empty table gives no rows.  Columns that ``rows``
+    has under the two names are replaced.
     """
-    number = free_name(rows, "_number")
-    ties = [F.col(c).asc() for c in order_by] + [F.monotonically_increasing_id().asc()]
-    numbered = number_rows(rows, ties, label="shard-rows", name=number)
+    # All columns in one, as theirs could have the names that numbering uses.
+    whole = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"))
+    ties = [F.col(f"row.`{c}`").asc() for c in order_by] + [F.monotonically_increasing_id().asc()]
+    numbered = number_rows(whole, ties, label="shard-rows", name="number")
     size = numbered.count()
     permutation = Permutation(max(size, 1), seed)
 
@@ -84,12 +85,10 @@ def shuffle_into_shards(rows: DataFrame, order_by: Sequence[str], shards: int =
     def place(numbers: pd.Series) -> pd.Series:
         return pd.Series(permutation.forward(numbers.to_numpy() - 1))
 
-    placed = free_name(rows, "_place")
-    spread = numbered.withColumn(placed, place(number))
-    return spread.select(
-        *[F.col(f"`{c}`") for c in rows.columns],
-        (F.col(placed) % shards).cast("int").alias("shard"),
-        F.expr(f"{placed} div {shards}").alias("slot"),
+    return numbered.withColumn("place", place("number")).select(
+        *[F.col(f"row.`{c}`").alias(c) for c in rows.columns if c.lower() not in ("shard", "slot")],
+        (F.col("place") % shards).cast("int").alias("shard"),
+        F.expr(f"place div {shards}").alias("slot"),
     )
 
 
