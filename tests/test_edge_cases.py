@@ -269,18 +269,23 @@ def test_text_output_keeps_a_leading_byte_order_mark(spark):
 
 
 def test_records_land_in_files_named_by_hour_and_level(spark):
+    level = "é" * 100
     lines = ["2025-03-14 10:00:00,000 INFO app.Loader: read 12", "2025-03-14 10:30:00,000 INFO app.Loader: done",
-             "2025-03-14 11:00:00,000 ../../up app.Loader: odd", f"Connection reset {'x' * 300} y"]
+             "2025-03-14 11:00:00,000 ../../up app.Loader: odd", f"Connection reset {'x' * 300} y", f"Connection reset {level} y",
+             "2025-03-14 11:00:00,000 _own app.Loader: hidden", "2025-03-14 11:00:00,000 50% app.Loader:\ta\r"]
     out = tempfile.mkdtemp(prefix="routes-") + "/out"
-    log_plans.write_route_layout(log_df(spark, lines), out)
+    log_plans.write_route_layout(log_df(spark, lines), out, out + "-quarantine")
     held = "".join(p.read_text() for p in Path(out).glob("2025/03/14/10/INFO-r-*"))
     assert sorted(held.splitlines()) == ["2025-03-14\t10:00:00,000\tINFO\tapp.Loader:\tread 12 ",
                                          "2025-03-14\t10:30:00,000\tINFO\tapp.Loader:\tdone "]
-    assert {p.name.partition("-")[0] for p in Path(out).iterdir() if not p.name.startswith(".")} == {"2025", "UNNAMED"}
-    routes = sorted(r["route"] for r in log_plans.read_route_layout(spark, out).collect())
-    assert routes == ["2025/03/14/10/INFO"] * 2 + ["2025/03/14/11/../../up", f"Connection/re/{'x' * 300}"]
+    assert {p.name for p in Path(out).iterdir() if not p.name.startswith(".")} == {"2025", "Connection"}
+    found = dict(bag(log_plans.read_route_layout(spark, out), "route", "line"))
+    assert sorted(found) == ["2025/03/14/10/INFO", "2025/03/14/11/50%", f"Connection/re/{level}"]
+    assert found["2025/03/14/11/50%"] == "2025-03-14\t11:00:00,000\t50%\tapp.Loader:\ta\r\t"
+    aside = {r["route"] for r in spark.read.parquet(out + "-quarantine").collect()}
+    assert aside == {"2025/03/14/11/../../up", f"Connection/re/{'x' * 300}", "2025/03/14/11/_own"}
     with pytest.raises(FileExistsError):
-        log_plans.write_route_layout(log_df(spark, lines), out)
+        log_plans.write_route_layout(log_df(spark, lines), out, out + "-quarantine")
 
 
 def test_integer_quantiles_are_exact_values_beyond_double_precision(spark):

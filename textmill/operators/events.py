@@ -40,24 +40,27 @@ def timed_fields(lines: DataFrame) -> DataFrame:
     return fields.withColumn("logged_at", F.when(~F.col("short_time"), utc_log_time("date", "time")))
 
 
-def event_starts(lines: DataFrame) -> DataFrame:
-    """Every distinct line with ``event``, the offset of the timed record it belongs to.
+def event_starts(lines: DataFrame, *cols: str) -> DataFrame:
+    """Every distinct line with ``event``, the offset of the timed record it belongs to, and ``cols``.
 
     ``event`` is null for lines before the first timed record of their file.
     """
-    cols = ["value", "logged_at", "level", "logger"]
-    distinct = logs.distinct_lines(timed_fields(lines), cols)
+    distinct = logs.distinct_lines(timed_fields(lines), ["value", "logged_at", "level", "logger", *cols])
     start = F.when(F.col("logged_at").isNotNull(), F.col("offset"))
     marked = last_before(distinct, "path", "offset", start, FILE_SLICE, "event")
     return marked.withColumn("event", F.coalesce(start, "event"))
 
 
-def assemble_events(marked: DataFrame) -> DataFrame:
-    """One row per event of ``event_starts``: ``path, offset, logged_at, level, logger, extra_lines, text``."""
+def assemble_events(marked: DataFrame, *cols: str) -> DataFrame:
+    """One row per event of ``event_starts``: ``path, offset, logged_at, level, logger, extra_lines, text``.
+
+    ``cols`` are further columns to take from the event's first line.
+    """
     of_first = lambda c: F.max(F.when(F.col("offset") == F.col("event"), F.col(c))).alias(c)
     lines = F.transform(F.sort_array(F.collect_list(F.struct("offset", "value"))), lambda line: line["value"])
     events = marked.filter("event is not null").groupBy("path", "event").agg(
-        of_first("logged_at"), of_first("level"), of_first("logger"), (F.count(F.lit(1)) - 1).alias("extra_lines"), F.array_join(lines, "\n").alias("text")
+        of_first("logged_at"), of_first("level"), of_first("logger"), (F.count(F.lit(1)) - 1).alias("extra_lines"), F.array_join(lines, "\n").alias("text"),
+        *[of_first(c) for c in cols],
     )
     return events.withColumnRenamed("event", "offset")
 
@@ -105,3 +108,31 @@ def incidents(lines: DataFrame, quiet_seconds: int = 600) -> DataFrame:
     return by_logger.groupBy("host", "start").agg(
         F.timestamp_micros(F.max("last")).alias("ended_at"), F.sum("n").alias("records"), F.count(F.lit(1)).alias("loggers")
     ).select("host", F.timestamp_micros("start").alias("started_at"), "ended_at", "records", "loggers")
+
+
+def failure_groups(lines: DataFrame) -> DataFrame:
+    """ERROR and FATAL events with a stack trace, grouped by what failed and where.
+
+    One row per ``exception, place`` with ``events, hosts, first_seen,
+    last_seen``.  The exception is named by the last 'Caused by: ' line, else by
+    the line above the first frame; it is '' where that is the log record
+    itself.  The place is the first frame below that line, without its file
+    name and line number, which change between versions.
+    """
+    frame, cause = "\n\tat ", "\nCaused by: "
+    found = assemble_events(event_starts(lines, "host"), "host")
+    failed = found.filter(F.upper("level").isin("ERROR", "FATAL") & F.contains("text", F.lit(frame)))
+    first_frame = lambda text: F.regexp_extract(text, r"\n\tat ([^(\n]*)", 1)
+    root = F.substring_index("text", cause, -1)
+    above = F.substring_index("text", frame, 1)
+    named = F.when(F.contains("text", F.lit(cause)), root).when(F.contains(above, F.lit("\n")), F.substring_index(above, "\n", -1)).otherwise("")
+    exception = F.substring_index(F.substring_index(named, "\n", 1), ":", 1)
+    # Without a cause line ``root`` is the whole text.
+    place = F.when(F.contains(root, F.lit(frame)), first_frame(root)).otherwise(first_frame(F.col("text")))
+    # By host first, so that a frequent failure isn't counted in one task.
+    by_host = failed.groupBy(exception.alias("exception"), place.alias("place"), "host").agg(
+        F.count(F.lit(1)).alias("n"), F.min("logged_at").alias("first"), F.max("logged_at").alias("last")
+    )
+    return by_host.groupBy("exception", "place").agg(
+        F.sum("n").alias("events"), F.count("host").alias("hosts"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
+    )

@@ -119,3 +119,22 @@ def stale_directories(listing: DataFrame, cutoff: dt.datetime) -> DataFrame:
     stale = below.filter(F.unix_micros("newest") < F.lit(int(cutoff.timestamp() * 1_000_000)))
     dirs = listing.filter(F.col("is_dir")).select(F.col("path").alias("directory"))
     return stale.join(dirs, "directory", "left_semi")
+
+
+def public_files(listing: DataFrame) -> DataFrame:
+    """Files that every user may read, and the folders above them that keep others out.
+
+    One row per file: ``path, owner, length, barriers, nearest_barrier``.  A
+    barrier is a listed directory at any depth above the file that others can't
+    enter.  They are looked up once for every directory, not for every file.
+    """
+    may = lambda at, *allowed: F.substring("permission", at, 1).isin(*allowed)
+    files = files_only(listing).filter(may(7, "r")).select("path", "owner", "length", parent_directory("path").alias("directory"))
+    closed = listing.filter(F.col("is_dir") & ~may(9, "x", "t")).select(F.col("path").alias("barrier"))
+    # A path below the directory, as only what is above a path counts.
+    above = files.select("directory").distinct().withColumn("barrier", F.explode(ancestor_directories(F.concat("directory", F.lit("/")))))
+    blocked = above.join(closed, "barrier").groupBy("directory").agg(
+        F.count(F.lit(1)).alias("barriers"), F.max_by("barrier", F.length("barrier")).alias("nearest_barrier")
+    )
+    found = files.join(blocked, "directory", "left")
+    return found.select("path", "owner", "length", F.coalesce("barriers", F.lit(0)).cast("bigint").alias("barriers"), "nearest_barrier")

@@ -61,6 +61,13 @@ GROUP BY d.path
 HAVING max(f.mtime) < TIMESTAMPTZ '2024-12-28 00:00:00+00'
 """
 
+PUBLIC_FILE_AUDIT_SQL = """
+SELECT f.path, f.owner, f.length, count(d.path) AS barriers, arg_max(d.path, length(d.path)) AS nearest_barrier
+FROM fs_listing f
+LEFT JOIN fs_listing d ON d.is_dir AND substr(d.permission, 9, 1) NOT IN ('x', 't') AND starts_with(f.path, d.path || '/')
+WHERE NOT f.is_dir AND substr(f.permission, 7, 1) = 'r' GROUP BY ALL
+"""
+
 
 def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "fs_listing")
@@ -104,3 +111,8 @@ def owner_growth_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_directories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directories whose newest file below them predates the cold cutoff, with files and bytes."""
     return filesystem.stale_directories(_listing(spark, tables_dir), COLD_CUTOFF)
+
+
+def public_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that every user may read, with the folders above them that still keep others out."""
+    return filesystem.public_files(_listing(spark, tables_dir))

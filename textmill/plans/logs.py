@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from textmill.functions.tokens import split_tokens, words
 from textmill.functions.values import utc_log_time
-from textmill.operators import events, logs, sketches
+from textmill.operators import events, logs, sketches, timings
+from textmill.operators.ordering import number_rows
 from textmill.plans.sql_parts import LOG_TOKENS, TIMED_RECORDS, WORDS
 from textmill.session import fresh_dir, materialize
 from textmill.sources.files import file_path
@@ -20,9 +21,10 @@ from textmill.sources.tables import read_table
 
 PARTITION_COLUMNS = ("date", "hour", "level")
 
-# Routes that can be file names everywhere: no empty or hidden parts, no ':' or '%'.
-USABLE_ROUTE = r"\A[^/%:\n._][^/%:\n]*(/[^/%:\n._][^/%:\n]*)*\z"
-UNNAMED_ROUTE = "UNNAMED"
+# Parts of a route that are file names everywhere: not empty, '.' or '..', no ':' or control
+# character.  Spark's readers skip names that open with '.' or '_', so these are left out too.
+USABLE_ROUTE = r"\A[^/:\x00-\x1F._][^/:\x00-\x1F]*(/[^/:\x00-\x1F._][^/:\x00-\x1F]*)*\z"
+ROUTE_PART_BYTES = 200
 
 # Schema for reading the ETL output back: partition values stay strings, so
 # hour '09' is not turned into the number 9.
@@ -167,6 +169,48 @@ SELECT host, min(t) AS started_at, max(t) AS ended_at, count(*) AS records, coun
 FROM numbered GROUP BY host, incident
 """
 
+LOG_ROUTE_READBACK_SQL = f"""
+WITH {LOG_TOKENS}
+SELECT replace(tk[1], '-', '/') || '/' || substr(tk[2], 1, 2) || '/' || tk[3] AS route,
+       array_to_string(tk[1:4], chr(9)) || chr(9) || array_to_string(tk[5:], ' ') || CASE WHEN len(tk) > 4 THEN ' ' ELSE '' END AS line
+FROM log_records
+"""
+
+LOG_OPERATION_TIMES_SQL = f"""
+WITH {LOG_TOKENS},
+found AS (
+  SELECT tk[4] AS logger, unnest(list_filter(tk[5:], lambda w, i: regexp_full_match(w, '[0-9]+') AND tk[i + 5] = 'ms')) AS digits
+  FROM log_records
+),
+times AS (
+  SELECT logger, count(*) AS n, list_sort(list(CAST(digits AS BIGINT))) AS ms
+  FROM found WHERE TRY_CAST(digits AS BIGINT) IS NOT NULL GROUP BY logger
+)
+SELECT logger, n AS durations, ms[(50 * n + 99) // 100] AS median_ms, ms[(99 * n + 99) // 100] AS p99_ms, ms[n] AS max_ms FROM times
+"""
+
+LOG_FAILURE_GROUPS_SQL = f"""
+WITH events AS ({LOG_EVENT_ASSEMBLY_SQL}),
+hosts AS (SELECT DISTINCT path, "offset", host FROM log_lines),
+failures AS (
+  SELECT logged_at, host, string_split(text, chr(10)) AS l FROM events JOIN hosts USING (path, "offset") WHERE upper(level) IN ('ERROR', 'FATAL')
+),
+marked AS (
+  SELECT *, list_filter(range(2, len(l) + 1), lambda i: starts_with(l[i], chr(9) || 'at ')) AS frames,
+         list_max(list_filter(range(2, len(l) + 1), lambda i: starts_with(l[i], 'Caused by: '))) AS named
+  FROM failures
+),
+causes AS (SELECT *, coalesce(named, frames[1] - 1) AS cause FROM marked WHERE len(frames) > 0)
+SELECT CASE WHEN cause = 1 THEN '' ELSE string_split(CASE WHEN named IS NULL THEN l[cause] ELSE substr(l[cause], 12) END, ':')[1] END AS exception,
+       string_split(substr(l[coalesce(list_filter(frames, lambda i: i > cause)[1], frames[1])], 5), '(')[1] AS place,
+       count(*) AS events, count(DISTINCT host) AS hosts, min(logged_at) AS first_seen, max(logged_at) AS last_seen
+FROM causes GROUP BY 1, 2
+"""
+
+LOG_TIMELINE_SQL = f"""
+SELECT row_number() OVER (ORDER BY logged_at, path, "offset") AS position, logged_at, path, "offset", text FROM ({LOG_EVENT_ASSEMBLY_SQL})
+"""
+
 
 def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shipped log lines with the columns the log jobs use, copies included."""
@@ -278,35 +322,41 @@ def log_file_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.file_metrics(read_log_lines(spark, tables_dir))
 
 
-def write_route_layout(lines: DataFrame, out_dir: str) -> None:
+def write_route_layout(lines: DataFrame, out_dir: str, quarantine_dir: str) -> None:
     """Write records to files ``yyyy/MM/dd/HH/LEVEL-r-NNNNN`` in the new folder ``out_dir``.
 
     The names are built from raw tokens.  Records whose tokens can't be file
-    names, such as '..' or very long ones, go to ``UNNAMED-r-NNNNN``.
+    names, such as '..' or very long ones, replace the Parquet table
+    ``quarantine_dir`` instead: ``path, offset, route, line, reason``.
     """
+    check_output(quarantine_dir, [lines])
     fields = logs.log_fields(lines).filter(F.col("is_record") & ~F.col("short_time"))
-    records = logs.distinct_lines(fields, ["date", "time", "level", "logger", "message"])
-    route = logs.log_route("date", "time", "level")
-    usable = route.rlike(USABLE_ROUTE) & (F.octet_length(route) <= 80)
-    routed_text_sink(records, out_dir, logs.render_record(), F.when(usable, route).otherwise(UNNAMED_ROUTE), inputs=[lines])
+    records = logs.distinct_lines(fields, [logs.log_route("date", "time", "level").alias("route"), logs.render_record().alias("line")])
+    records = materialize(records, "routed-records")
+    short = F.forall(F.split("route", "/", -1), lambda part: F.octet_length(part) <= ROUTE_PART_BYTES)
+    usable = F.col("route").rlike(USABLE_ROUTE) & short
+    records.filter(~usable).withColumn("reason", F.lit("unusable_route")).write.mode("overwrite").parquet(quarantine_dir)
+    routed_text_sink(records.filter(usable), out_dir, F.col("line"), F.col("route"), inputs=[lines])
 
 
 def read_route_layout(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``(route, line)`` of the files that ``write_route_layout`` wrote."""
+    """``(route, line)`` of all records under ``out_dir``; the route is where a file lies, without its ``-`` and suffix."""
     # Whole files, since readers of single lines drop a U+FEFF at the start of a file.
-    files = spark.read.option("recursiveFileLookup", "true").text(out_dir, wholetext=True)
+    files = spark.read.schema("value string").option("recursiveFileLookup", "true").text(out_dir, wholetext=True)
     name = F.substring_index(file_path(), f"/{out_dir.rstrip('/').rpartition('/')[2]}/", -1)
-    files = files.select(F.regexp_replace(name, "-r-[0-9]+$", "").alias("route"), F.explode(F.split("value", "\n", -1)).alias("value")).filter("value != ''")
-    route = F.col("route")
-    tokens = F.split("value", "\t", 4)
-    from_line = logs.log_route(tokens[0], tokens[1], tokens[2])
-    return files.select(F.when(route == UNNAMED_ROUTE, from_line).otherwise(route).alias("route"), F.col("value").alias("line"))
+    route = F.regexp_replace(name, "-r-[0-9]+\\z", "")
+    return files.select(route.alias("route"), F.explode(F.split("value", "\n", -1)).alias("line")).filter("line != ''")
 
 
 def log_etl_route_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write records by original route and return ``(route, line)`` as read back from the folder."""
+    return log_route_readback(spark, tables_dir)
+
+
+def log_route_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records read from files named by route, as ``(route, line)``; routes that can't be file names are set aside."""
     out = fresh_dir(spark, "route_layout")
-    write_route_layout(read_log_lines(spark, tables_dir), out)
+    write_route_layout(read_log_lines(spark, tables_dir), out, out + "-quarantine")
     return read_route_layout(spark, out)
 
 
@@ -429,3 +479,33 @@ def log_message_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     # By host first, so that a frequent message isn't counted in one task.
     by_host = distinct.groupBy("level", "logger", "pattern", "host").agg(F.count(F.lit(1)).alias("n"))
     return by_host.groupBy("level", "logger", "pattern").agg(F.sum("n").alias("records"), F.count("host").alias("hosts"))
+
+
+def log_operation_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per logger: how many durations its messages name, and their exact median, 99th percentile and maximum."""
+    return timings.operation_times(read_log_lines(spark, tables_dir))
+
+
+def log_failure_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures with a stack trace by root exception and place in the code: how many, on how many hosts, since when."""
+    return events.failure_groups(read_log_lines(spark, tables_dir))
+
+
+def write_timeline(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Replace ``out_dir`` with text files that hold the events of all log files in order of time.
+
+    The order of the files' names is the order of time; an event's lines stay
+    together.  Returns the events with their ``position``, from 1; events of
+    one instant are ordered by path and offset.
+    """
+    check_output(out_dir, [lines])
+    found = events.assemble_events(events.event_starts(lines)).select("logged_at", "path", "offset", "text")
+    placed = number_rows(found, [F.col(c).asc() for c in ("logged_at", "path", "offset")], label="timeline", name="position")
+    placed = materialize(placed.select("position", *found.columns), "timeline")
+    placed.orderBy("position").select("text").write.mode("overwrite").text(out_dir)
+    return placed
+
+
+def log_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log events of all machines in one order of time, also written as text files."""
+    return write_timeline(read_log_lines(spark, tables_dir), fresh_dir(spark, "log_timeline"))

@@ -90,6 +90,24 @@ best AS (
 SELECT *, rank() OVER (PARTITION BY course ORDER BY best_score DESC) AS place FROM best
 """
 
+STUDENT_TRANSCRIPTS_SQL = f"""
+WITH {ROSTER},
+results AS ({STUDENT_EXAM_LOOKUP_JOIN_SQL}),
+taken AS (
+  SELECT id, f1 AS course, count(*) AS attempts, max(CASE WHEN regexp_full_match(f2, {INTEGER_SHAPE}) THEN TRY_CAST(f2 AS BIGINT) END) AS best_score
+  FROM results GROUP BY ALL
+),
+lists AS (SELECT id, list({{'course': course, 'attempts': attempts, 'best_score': best_score}} ORDER BY course) AS courses FROM taken GROUP BY id)
+SELECT id, name, coalesce(courses, []) AS courses FROM lookup LEFT JOIN lists USING (id)
+"""
+
+COURSE_OVERLAPS_SQL = f"""
+WITH {_KEYED},
+sat AS (SELECT DISTINCT tk[1] AS id, tk[2] AS course FROM exams WHERE len(tk) >= 2)
+SELECT a.course AS course_a, b.course AS course_b, count(*) AS students
+FROM sat a JOIN sat b ON a.id = b.id AND a.course < b.course GROUP BY ALL
+"""
+
 MAX_SCORE_PER_COURSE_SQL = f"""
 WITH {_KEYED}
 SELECT tk[2] AS course, count(*) AS scored_lines, max(TRY_CAST(tk[3] AS BIGINT)) AS max_score
@@ -379,3 +397,41 @@ def course_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     places = best.groupBy("course", "best_score").agg(F.count(F.lit(1)).alias("students"))
     places = places.select("course", "best_score", (F.coalesce(F.sum("students").over(better), F.lit(0)) + 1).alias("place"))
     return best.join(places, ["course", "best_score"]).select("course", "id", "name", "best_score", "place")
+
+
+def write_transcripts(students: DataFrame, exams: DataFrame, out_dir: str) -> None:
+    """Replace ``out_dir`` with a Parquet table of one transcript per named student: ``id, name, courses``.
+
+    ``courses`` has an entry for every course with its ``attempts`` and
+    ``best_score``, in order of the course's name; it is empty for students
+    without results.  A course without any whole-number score has no best one.
+    """
+    check_output(out_dir, [students, exams])
+    lookup = checked_lookup(students)
+    results = joins.lookup_join(exams, lookup).filter(~F.col("short"))
+    taken = results.groupBy("id", F.col("f1").alias("course")).agg(F.count(F.lit(1)).alias("attempts"), F.max(strict_long("f2")).alias("best_score"))
+    lists = taken.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("course", "attempts", "best_score"))).alias("courses"))
+    none = F.array().cast(lists.schema["courses"].dataType)
+    transcripts = lookup.join(lists, "id", "left").select("id", "name", F.coalesce("courses", none).alias("courses"))
+    transcripts.write.mode("overwrite").parquet(out_dir)
+
+
+def student_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One transcript per student with a current name: every course with attempts and best score."""
+    out = fresh_dir(spark, "transcripts")
+    write_transcripts(_students(spark, tables_dir), _exams(spark, tables_dir), out)
+    return spark.read.parquet(out)
+
+
+def course_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every pair of courses with common students, how many sat both.
+
+    Students with the same courses are counted together before pairs are
+    formed, so the pairs grow with the different course lists, not the students.
+    """
+    lists = _course_students(spark, tables_dir).groupBy("id").agg(F.array_sort(F.collect_set("course")).alias("courses"))
+    counted = lists.filter(F.size("courses") > 1).groupBy("courses").agg(F.count(F.lit(1)).alias("n"))
+    first = counted.select("courses", "n", F.posexplode("courses").alias("at", "course_a"))
+    later = F.slice("courses", F.col("at") + 2, F.size("courses"))
+    pairs = first.select("n", "course_a", F.explode(later).alias("course_b"))
+    return pairs.groupBy("course_a", "course_b").agg(F.sum("n").alias("students"))

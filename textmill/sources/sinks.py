@@ -95,17 +95,22 @@ def routed_text_sink(df: DataFrame, path: str, line: Column, route: Column, inpu
     ``path`` must not exist yet.  Spark writes a folder for every route under
     ``path/_routes``; its files are then renamed, which moves no data on a file
     system but copies them on an object store.  Routes must be usable as
-    relative file names of at most 80 bytes.
+    relative file names.
     """
     check_output(path, [df, *inputs])
     store = Store(df.sparkSession, path)
     if store.exists(""):
         raise FileExistsError(f"output folder {path} exists")
-    partitioned_text_sink(df.select(line.alias("line"), route.alias("route")), f"{path}/_routes", "line", ["route"])
+    # Spark's folder for a long route would exceed what a name may have, so it is named by a hash.
+    folder = F.when(F.octet_length("route") > 80, F.md5("route")).otherwise(F.col("route"))
+    routed = df.select(line.alias("line"), route.alias("route")).withColumn("folder", folder)
+    long = {r.folder: r.route for r in routed.filter("folder != route").select("folder", "route").distinct().collect()}
+    partitioned_text_sink(routed.select("line", "folder"), f"{path}/_routes", "line", ["folder"])
     numbers: Counter[str] = Counter()
     moves = []
     for file in store.files("_routes"):
         name = unquote(file.partition("/")[0].partition("=")[2])
+        name = long.get(name, name)
         moves.append((f"_routes/{file}", f"{name}-r-{numbers[name]:05d}"))
         numbers[name] += 1
     store.move_all(moves)
