@@ -34,7 +34,7 @@ from textmill.session import materialize
 # Documents tokenised at once; bounds the memory a task needs.
 ROWS_AT_ONCE = 2000
 # Distinct words whose token ids a task's Python process remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 # An ASCII letter, closing punctuation, then white space or the end: the
 # punctuation is a word of its own, so the word before it is looked up without
 # it.  Other letters may become a letter and a mark, which belongs to neither.
@@ -55,7 +55,8 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.suffix = json.loads(spec)["model"].get("end_of_word_suffix")
-        self.known: dict[str, np.ndarray] = {}
+        # Ids as bytes, which take a third of an array's memory.
+        self.known: dict[str, bytes] = {}
         if self.suffix:
             vocabulary = self.tokenizer.get_vocab()
             self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -90,10 +91,10 @@ class WordEncoder:
         new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known, new = {}, distinct
-        self.known.update(self._encode_words(new))
+        self.known.update((word, ids.tobytes()) for word, ids in self._encode_words(new).items())
         ids = [self.known[w] for w in distinct]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        table = np.concatenate([np.empty(0, np.uint32), *ids])
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        table = np.frombuffer(b"".join(ids), np.uint32)
         order = coded.indices.to_numpy()
         taken = lengths[order]
         ends = np.concatenate([[0], np.cumsum(taken)])
