@@ -120,12 +120,16 @@ def _index_lists(docs: DataFrame, occurrences: np.ndarray, shingles: int) -> Dat
     names = ["task", "number", "signature", "size_class", "shingle", "range", "entries", "numbers"]
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
 
+    # Python processes keep what they are sent, so it is sent small.
+    packed = zstandard.compress(occurrences.tobytes())
+
     def rows(count: int, **given: np.ndarray | list) -> pa.RecordBatch:
         columns = [pa.array(given[n], k) if n in given else pa.nulls(count, k) for n, k in zip(names, kinds)]
         return pa.RecordBatch.from_arrays(columns, names)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
+        occurrences = np.frombuffer(zstandard.decompress(packed), np.uint8)
         number, held, parts = 0, 0, []
 
         def sent() -> pa.RecordBatch:
