@@ -57,3 +57,11 @@ def test_without_links_or_rows(documents):
     assert near_duplicates.near_duplicate_classes(documents([])).count() == 0
     rows = near_duplicates.near_duplicate_classes(documents([(5, "a b c"), (7, None), (None, "a b c")])).collect()
     assert sorted(map(tuple, rows)) == [(5, 1, 5), (7, 0, 7)]
+
+
+def test_long_words_of_the_same_letters_in_another_pattern_are_different(documents):
+    # Made up for the test: b follows a where a follows b, at every scale, which sums of powers can't tell apart.
+    bits = [i.bit_count() % 2 for i in range(4096)]
+    rows = [(1, "".join("ab"[b] for b in bits)), (2, "".join("ba"[b] for b in bits))]
+    found = near_duplicates.near_duplicate_classes(documents(rows)).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1), (2, 1, 2)]
