@@ -7,7 +7,10 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from textmill.llm import near_duplicates
+from textmill.session import materialize
 
 
 def plain_classes(rows):
@@ -65,3 +68,13 @@ def test_long_words_of_the_same_letters_in_another_pattern_are_different(documen
     rows = [(1, "".join("ab"[b] for b in bits)), (2, "".join("ba"[b] for b in bits))]
     found = near_duplicates.near_duplicate_classes(documents(rows)).collect()
     assert sorted(map(tuple, found)) == [(1, 1, 1), (2, 1, 2)]
+
+
+def test_only_compared_texts_are_shuffled(documents, monkeypatch):
+    links, found = near_duplicates._links, []
+    monkeypatch.setattr(near_duplicates, "_links", lambda *given: found.append(links(*given)) or found[0])
+    # As if the places were too many to broadcast.
+    monkeypatch.setattr(near_duplicates, "broadcast_if_small", lambda df, cols: materialize(df, "places") if "places" in cols else F.broadcast(df))
+    rows = [(1, "a b c d e f g h i j k"), (2, "a b c d e f g h i j k l"), (3, "m n o p q r s")]
+    assert sorted(map(tuple, near_duplicates.near_duplicate_classes(documents(rows)).collect())) == [(1, 7, 1), (2, 8, 1), (3, 3, 3)]
+    assert "LeftSemi" in found[0]._jdf.queryExecution().optimizedPlan().toString()
