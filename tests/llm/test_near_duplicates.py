@@ -78,3 +78,8 @@ def test_only_compared_texts_are_shuffled(documents, monkeypatch):
     rows = [(1, "a b c d e f g h i j k"), (2, "a b c d e f g h i j k l"), (3, "m n o p q r s")]
     assert sorted(map(tuple, near_duplicates.near_duplicate_classes(documents(rows)).collect())) == [(1, 7, 1), (2, 8, 1), (3, 3, 3)]
     assert "LeftSemi" in found[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_stored_tables_are_well_compressed(documents):
+    stored = materialize(documents([(1, "a b c")]), "documents")
+    assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
