@@ -6,6 +6,7 @@ All texts are made up for the test.
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -87,3 +88,18 @@ def test_nearest_vectors(spark):
         hits += len({r.vec_id for r in own} & set(np.lexsort((np.arange(len(exact)), exact))[:5]))
     assert hits >= 0.9 * 5 * len(range(0, len(vectors), 10)) and len(found) == 5 * 126
     assert neighbours.nearest(table.limit(0), F.col("id") % 10 == 0).count() == 0
+
+
+def test_toxicity_learns_many_ngrams_in_little_memory(monkeypatch):
+    draw = np.random.default_rng(1)
+    grams = draw.integers(0, 1 << toxicity.BITS, 6_000_000).astype(np.int32)
+    begins, documents = np.arange(0, len(grams), 60), np.arange(0, len(grams) // 60, 25)
+    toxic = draw.random(len(documents)) < 0.3
+    tracemalloc.start()
+    model = toxicity._fit(grams, begins, documents, toxic, 2, 0.2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
+    monkeypatch.setattr(toxicity, "BLOCK_GRAMS", len(grams))
+    whole = toxicity._fit(grams, begins, documents, toxic, 2, 0.2)
+    assert np.array_equal(model.weights, whole.weights) and model.base == whole.base
