@@ -52,6 +52,51 @@ def test_letters_changed_by_normalising_keep_their_ids():
         assert ids[a:b].tolist() == want.ids, text
 
 
+class _CountingTokenizer:
+    """Counts the words that reach a tokenizer."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.words = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.words += sum(len(text.split()) for text in texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def _encoder() -> packing.WordEncoder:
+    with open(VOCABULARY, encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    encoder.tokenizer = _CountingTokenizer(encoder.tokenizer)
+    return encoder
+
+
+def _made_up_words(start: int, stop: int) -> list[str]:
+    return ["".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(start, stop)]
+
+
+def test_many_words_are_tokenised_once():
+    """New words beside very many known ones do not make the known ones go through the tokenizer again."""
+    encoder = _encoder()
+    encoder.encode(pa.array([" ".join(_made_up_words(0, 150_000))]))
+    assert encoder.tokenizer.words == 150_000
+    encoder.encode(pa.array([" ".join(_made_up_words(0, 260_000))]))
+    assert encoder.tokenizer.words == 260_000
+
+
+def test_a_full_memory_keeps_the_last_words(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_BYTES", 0)
+    encoder = _encoder()
+    whole = Tokenizer.from_file(VOCABULARY)
+    for start, stop, tokenised in [(0, 50, 50), (20, 80, 80), (0, 60, 100), (0, 60, 100)]:
+        text = ", ".join(_made_up_words(start, stop))
+        ids, bounds = encoder.encode(pa.array([text, "", text]))
+        want = whole.encode(text, add_special_tokens=False).ids
+        assert ids.tolist() == want * 2 and bounds.tolist() == [0, len(want), len(want), 2 * len(want)]
+        # The comma is a word too, and the empty text none.
+        assert encoder.tokenizer.words == tokenised + 1
+        assert len(encoder.words) <= stop - start + 2
+
+
 def test_tokens_survive_packing(spark, documents):
     texts = [
         None, "", " \t\n", "One, two; three!", "Zoë's café…", "égalité ½ क़क", "a b c \x1cd",
