@@ -262,6 +262,28 @@ def test_rendered_files_read_back_exactly(spark):
     assert counts == {"first": 1, "spaced\ttab": 1, "cr": 1, "last": 1, "only": 1}
 
 
+def test_many_small_files_are_read_by_few_tasks(spark):
+    context, most = spark.sparkContext, 4 * spark.sparkContext.defaultParallelism
+    # A line that comes twice, an empty one and lines without a path among them.
+    texts = {f"/in/{i}.txt": [f"line {i}", f"line {i}", ""] for i in range(most + 40)} | {None: ["a"]}
+    rows = [(path, at // 2, value) for path, values in texts.items() for at, value in enumerate(values)]
+    out = tempfile.mkdtemp(prefix="files-") + "/out"
+    corpus.render_files(spark.createDataFrame(rows, LINE_SCHEMA), out, out + "-names")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    context.setJobGroup("small-files", "reads the files")
+    try:
+        files = corpus.read_rendered_files(spark, out, out + "-names")
+        found = {r.path: r.content for r in files.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert found == {path: "".join(value + "\n" for value in values) for path, values in texts.items()}
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
+    jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup("small-files")]
+    stages = [context.statusTracker().getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 1 < max(stage.numTasks for stage in stages if stage) <= most
+
+
 def test_text_output_keeps_a_leading_byte_order_mark(spark):
     out = tempfile.mkdtemp(prefix="marks-") + "/out"
     corpus.write_word_count(lines_df(spark, ["\ufeffa \ufeffa"]), out)

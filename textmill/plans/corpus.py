@@ -14,7 +14,7 @@ from textmill.operators import ordering, sketches, words
 from textmill.operators.joins import broadcast_if_small
 from textmill.plans.sql_parts import WORDS
 from textmill.session import fresh_dir, materialize
-from textmill.sources.files import positioned_lines, text_scan
+from textmill.sources.files import many_small_files, positioned_lines, text_scan
 from textmill.sources.sinks import check_output, read_text_output, text_sink
 from textmill.sources.tables import read_lines
 
@@ -190,7 +190,7 @@ def render_files(lines: DataFrame, out_dir: str, names_dir: str) -> None:
 
 def read_rendered_files(spark: SparkSession, out_dir: str, names_dir: str) -> DataFrame:
     """Read files written by ``render_files`` back whole: ``(path, content)``."""
-    files = spark.read.schema("value string, file string").text(out_dir, wholetext=True)
+    files = many_small_files(spark, out_dir, "value string, file string")
     names = broadcast_if_small(spark.read.parquet(names_dir), ["file", "path"])
     return files.join(names, "file").select("path", F.col("value").alias("content"))
 
