@@ -49,6 +49,23 @@ def test_every_line_is_in_one_event_or_in_quarantine(spark, monkeypatch, tmp_pat
     assert sorted((r.path, r.offset, r.value) for r in early) == [("/l/a", 0, "\tat early"), ("/l/a", 10, ""), ("/l/none", 0, "no record")]
 
 
+@pytest.mark.parametrize("width", [1, 50, 1 << 22])
+def test_failures_are_found_without_the_text_of_other_records(spark, monkeypatch, width):
+    monkeypatch.setattr(events, "FILE_SLICE", width)
+    fault, info, fatal = record(0, "error"), record(5), record(9, "FATAL")
+    lines = ["\tat early.x(A:1)", fault, "java.Bad: no", None, "\tat a.b(C:1)", info, "java.Odd: no", "\tat a.b(C:1)", fatal, "\tat a.b(C:2)", info, info]
+    rows = [("/l/a", 10 * at, value, "h") for at, value in enumerate(lines)]
+    rows += [("/l/b", 0, fault, None), ("/l/b", 10, "java.Bad", None), ("/l/b", 20, "\tat a.b(D:7)", None)]
+    # Lines without a place in their file belong to no event.
+    lost = [("/l/b", None, fatal, "h"), (None, 0, fatal, "h"), (None, 10, "\tat lost(A:1)", "h")]
+    found = events.event_starts(table(spark, rows + lost), "host", levels=("ERROR", "FATAL")).select("path", "offset", "value", "event").collect()
+    assert info not in {r.value for r in found} and len(found) == len(set(found))
+    for path, event, offsets in (("/l/a", 10, [10, 20, 30, 40]), ("/l/a", 80, [80, 90]), ("/l/b", 0, [0, 10, 20])):
+        assert sorted(r.offset for r in found if (r.path, r.event) == (path, event)) == offsets
+    groups = events.failure_groups(table(spark, rows + lost)).selectExpr("exception", "place", "events", "hosts", "unix_seconds(last_seen) - unix_seconds(first_seen)")
+    assert sorted(map(tuple, groups.collect())) == [("", "a.b", 1, 1, 0), ("java.Bad", "a.b", 2, 1, 0)]
+
+
 def test_warnings_escalate_within_a_minute(spark):
     rows = [
         ("/l/a", 0, record(0, "WARN"), "h"), ("/l/b", 0, record(60, "error"), "h"),  # sixty seconds, over the hour's edge

Send only the places of unaffected records: log_failure_groups

Symptom: Grouping failures shuffled eleven times the size of the log table.
Evidence: Every line crossed four shuffles with its text, two of them only to drop copies twice, although nine of ten records are no failures and only show where a stack trace ends.
Fix: Records of other levels are sent without their text and are left out before events are put together. What one slice of a file hands on to the next is read before copies are dropped, since copies don't change it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 606 -> 398 s, shuffle 4.16 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.59 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 336 -> 236 MB; at 6 GB of input CPU 2396 -> 1440 s, shuffle 25.79 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.53 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 805 -> 503 MB; with hot keys, at 1 GB of input CPU 602 -> 430 s, shuffle 4.16 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.59 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 336 -> 236 MB.

@@ -7,6 +7,8 @@ and a summary row of each slice carries the last value over to the next ones.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,15 +20,18 @@ FILE_SLICE = 1 << 22
 TIME_SLICE = 3_600_000_000
 
 
-def last_before(rows: DataFrame, group: str, order: str, value: Column, width: int, name: str) -> DataFrame:
+def last_before(rows: DataFrame, group: str, order: str, value: Column, width: int, name: str, source: DataFrame | None = None) -> DataFrame:
     """Add ``name``: the last non-null ``value`` among the group's rows with a smaller ``order``.
 
     ``order`` is a whole number, distinct within a group; ``width`` is how
-    much of it one slice spans.  Null where no row comes before.
+    much of it one slice spans.  Null where no row comes before.  ``source``
+    may give the same rows with copies among them, if these cost less to read:
+    the last value of each slice is taken from there.
     """
-    sliced = rows.withColumn("_slice", F.floor(F.col(order) / width)).withColumn("_value", value)
+    slices = {"_slice": F.floor(F.col(order) / width), "_value": value}
     own = Window.partitionBy(group, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    inside = sliced.withColumn("_inside", F.last("_value", ignorenulls=True).over(own))
+    inside = rows.withColumns(slices).withColumn("_inside", F.last("_value", ignorenulls=True).over(own))
+    sliced = (rows if source is None else source).withColumns(slices)
     ends = sliced.groupBy(group, "_slice").agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col(order))).alias("_end"))
     earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.select(group, "_slice", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
@@ -40,15 +45,22 @@ def timed_fields(lines: DataFrame) -> DataFrame:
     return fields.withColumn("logged_at", F.when(~F.col("short_time"), utc_log_time("date", "time")))
 
 
-def event_starts(lines: DataFrame, *cols: str) -> DataFrame:
+def event_starts(lines: DataFrame, *cols: str, levels: Sequence[str] = ()) -> DataFrame:
     """Every distinct line with ``event``, the offset of the timed record it belongs to, and ``cols``.
 
     ``event`` is null for lines before the first timed record of their file.
+    With ``levels``, in upper case, timed records of other levels are left out:
+    they only end the event before them.
     """
-    distinct = logs.distinct_lines(timed_fields(lines), ["value", "logged_at", "level", "logger", *cols])
-    start = F.when(F.col("logged_at").isNotNull(), F.col("offset"))
-    marked = last_before(distinct, "path", "offset", start, FILE_SLICE, "event")
-    return marked.withColumn("event", F.coalesce(start, "event"))
+    kept = ["value", "logged_at", "level", "logger", *cols]
+    timed = F.col("logged_at").isNotNull()
+    fields = timed_fields(lines).withColumn("_other", timed & ~F.upper("level").isin(*levels) if levels else F.lit(False))
+    # Most lines of a log are such records, so only their places are sent on.
+    fields = fields.select(*logs.LINE_KEY, "_other", *[F.when(~F.col("_other"), F.col(c)).alias(c) for c in kept])
+    distinct = logs.distinct_lines(fields, ["_other", *kept])
+    start = F.when(timed | F.col("_other"), F.col("offset"))
+    marked = last_before(distinct, "path", "offset", start, FILE_SLICE, "event", source=fields)
+    return marked.filter(~F.col("_other")).withColumn("event", F.coalesce(start, "event")).drop("_other")
 
 
 def assemble_events(marked: DataFrame, *cols: str) -> DataFrame:
@@ -120,8 +132,10 @@ def failure_groups(lines: DataFrame) -> DataFrame:
     name and line number, which change between versions.
     """
     frame, cause = "\n\tat ", "\nCaused by: "
-    found = assemble_events(event_starts(lines, "host"), "host")
-    failed = found.filter(F.upper("level").isin("ERROR", "FATAL") & F.contains("text", F.lit(frame)))
+    levels = ("ERROR", "FATAL")
+    found = assemble_events(event_starts(lines, "host", levels=levels), "host")
+    # What is left of other events has no first line, and so no level.
+    failed = found.filter(F.upper("level").isin(*levels) & F.contains("text", F.lit(frame)))
     first_frame = lambda text: F.regexp_extract(text, r"\n\tat ([^(\n]*)", 1)
     root = F.substring_index("text", cause, -1)
     above = F.substring_index("text", frame, 1)
