@@ -7,7 +7,7 @@ import random
 from pathlib import Path
 
 from textmill.operators import events, filesystem, timings
-from textmill.plans import logs, roster
+from textmill.plans import corpus, logs, roster
 
 START = dt.datetime(2025, 3, 1)
 TIME = "2025-03-01 10:00:0{},000"
@@ -45,6 +45,22 @@ def test_failures_are_grouped_by_root_cause_and_place(spark):
     }
 
 
+def test_only_lines_that_come_again_are_compared(spark, tmp_path):
+    # Mostly blank lines, some that come once, and one twice in the table.
+    lines = [("/a", 10 * at, "" if at % 3 else f"line {at % 50}") for at in range(120)] + [("/b", 0, "line 0"), ("/b", 9, "x "), ("/b", 9, "x "), ("/b", 12, "x")]
+    odd = [("/b", 20, None), ("/b", 30, None), (None, 0, "y"), (None, 10, "y"), ("/b", None, "z"), ("/b", 40, "z")]
+    spark.createDataFrame(lines + odd, "path string, offset bigint, value string").write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    firsts, want = {}, []
+    for path, offset, value in lines:
+        first = firsts.setdefault((path, value), offset)
+        want += [(path, offset, value, first)] * (offset > first)
+    for slice_bytes in (25, 1 << 22):
+        found = corpus.corpus_line_dedup_report(spark, str(tmp_path), slice_bytes)
+        assert sorted(map(tuple, found.collect())) == sorted(want)
+    compared = {r.value for r in spark.read.parquet(*found.inputFiles()).collect()}
+    assert "" in compared and "x" not in compared
+
+
 def test_durations_in_messages(spark):
     record = TIME.format(1) + " INFO {} {}"
     lines = log_lines(spark, [("/a", "h", [

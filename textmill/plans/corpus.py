Compare only lines whose hash comes again: corpus_line_dedup_report

Symptom: Finding repeated lines shuffled seven times the size of the text table.
Evidence: The whole text crossed four shuffles, though few lines repeat another: 1,359 of 230,000 in the measured table.
Fix: A first pass counts a hash per line and shuffles only that. The text of lines whose hash comes once stays where it is; the others are compared exactly as before. Their hashes are broadcast only if Spark finds them small, else joined by a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 193 -> 149 s, shuffle 0.95 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 151 -> 68 MB; at 6 GB of input CPU 446 -> 188 s, shuffle 5.78 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 134 MB; with hot keys, at 1 GB of input CPU 181 -> 131 s, shuffle 0.95 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 151 -> 68 MB.

@@ -250,11 +250,16 @@ def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_line_dedup_report(spark: SparkSession, tables_dir: str, slice_bytes: int = 1 << 22) -> DataFrame:
     """Lines that repeat an earlier line of their file, with the offset of the first one.
 
-    A value may fill most of a huge file, so its lines are looked up slice by
-    slice of the file.
+    A hash that comes once shows that a line doesn't repeat, so most text is
+    never sorted; only lines of equal hashes are compared.  A value may fill most
+    of a huge file, so its lines are looked up slice by slice of the file.
     """
-    lines = read_lines(spark, tables_dir, "corpus_lines").withColumn("slice", F.floor(F.col("offset") / slice_bytes))
-    slices = lines.groupBy("path", "value", "slice").agg(F.min("offset").alias("low"))
+    lines = read_lines(spark, tables_dir, "corpus_lines").withColumn("hash", F.xxhash64("path", "value"))
+    hashes = lines.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
+    # Written first, so that the join knows how few they are.
+    likely = lines.join(materialize(hashes, "repeated-hashes"), "hash", "left_semi").drop("hash")
+    likely = materialize(likely, "repeated-lines").withColumn("slice", F.floor(F.col("offset") / slice_bytes))
+    slices = likely.groupBy("path", "value", "slice").agg(F.min("offset").alias("low"))
     firsts = slices.select("path", "value", "slice", F.min("low").over(Window.partitionBy("path", "value")).alias("first_offset"))
-    repeats = lines.join(firsts, ["path", "value", "slice"]).filter(F.col("offset") > F.col("first_offset"))
+    repeats = likely.join(firsts, ["path", "value", "slice"]).filter(F.col("offset") > F.col("first_offset"))
     return repeats.select("path", "offset", "value", "first_offset")
